@@ -1,0 +1,29 @@
+"""Joins against lookup tables whose size is checked before broadcasting.
+
+Lookup sides here are per-product or per-department tables.  A broadcast is
+only planned after counting the side; beyond the limit the join falls back to a
+shuffle join, where adaptive execution splits skewed keys (a hot product).
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that may be shipped to every executor.  A row of a
+# per-product table is a few dozen bytes, so this keeps broadcasts well under
+# the default 8 GB broadcast limit and typical executor memory.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def sized_lookup(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = True) -> DataFrame:
+    """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Derived sides are persisted first so the count and the join read the same
+    materialised rows instead of computing them twice.
+    """
+    if persist:
+        small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.count()
+    return F.broadcast(small) if n <= max_rows else small
