@@ -43,3 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(conf_dir)
         root = sc.getCheckpointDir()
     return root
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder for one run's outputs."""
+    import uuid
+
+    return f"{checkpoint_root(spark).rstrip('/')}/basketflow-{name}-{uuid.uuid4().hex[:12]}"

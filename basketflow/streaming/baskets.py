@@ -1,0 +1,73 @@
+"""Per-order basket state for streams of order lines.
+
+An order's lines may arrive days apart, in different micro-batches.  The
+state store keeps each order's distinct products; every micro-batch emits,
+per touched order, only the products it adds (``added``) and those it already
+held (``held``).  The pairs an order gains are then generated in Spark from
+those two arrays, so an order is never counted twice and no pair work runs in
+Python: the Python side is a set difference per order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    ArrayType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+STATE_SCHEMA = StructType([StructField("products", ArrayType(LongType()))])
+
+
+def _delta_schema(keys: list[StructField]) -> StructType:
+    return StructType(
+        [
+            *keys,
+            StructField("added", ArrayType(LongType())),
+            StructField("held", ArrayType(LongType())),
+            StructField("max_loaded_at", TimestampType()),
+        ]
+    )
+
+
+def _advance(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held = list(state.get[0]) if state.exists else []
+    seen = set(held)
+    new: set[int] = set()
+    latest = None
+    for pdf in pdfs:
+        counted = pdf.loc[pdf["counted"], "product_id"].dropna()
+        new.update(counted.astype("int64").unique().tolist())
+        m = pdf["loaded_at"].max()
+        latest = m if latest is None or (m is not None and m > latest) else latest
+    added = sorted(new - seen)
+    if added:
+        state.update((sorted(seen.union(added)),))
+    row = {f"k{i}": [v] for i, v in enumerate(key)}
+    row.update({"added": [added], "held": [sorted(seen)], "max_loaded_at": [latest]})
+    yield pd.DataFrame(row)
+
+
+def basket_deltas(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Stream of ``keys..., added, held, max_loaded_at`` per touched group and batch.
+
+    ``lines`` carries ``keys``, ``product_id``, ``loaded_at`` and a boolean
+    ``counted`` (rows not counted still advance ``max_loaded_at``).
+    """
+    fields = [lines.schema[k] for k in keys]
+    renamed = [StructField(f"k{i}", f.dataType, True) for i, f in enumerate(fields)]
+    out = lines.groupBy(*keys).applyInPandasWithState(
+        _advance,
+        _delta_schema(renamed),
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return out.toDF(*keys, "added", "held", "max_loaded_at")
