@@ -50,3 +50,19 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark).rstrip('/')}/basketflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once (a reliable checkpoint otherwise recomputes it for the write).  A
+    lost executor then rereads checkpoint files instead of replaying the plan.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
