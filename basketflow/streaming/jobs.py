@@ -46,8 +46,27 @@ def read_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
     )
 
 
+def _materialised(fn):
+    """Run the micro-batch plan once over every partition before ``fn`` sees it.
+
+    Stateful operators commit their state only when all their partitions have
+    run; the sinks may skip a batch they already committed, so the batch is
+    evaluated (and cached for ``fn``) first either way.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        cached = batch.persist()
+        cached.write.format("noop").mode("overwrite").save()
+        try:
+            fn(cached, batch_id)
+        finally:
+            cached.unpersist()
+
+    return run
+
+
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = df.writeStream.foreachBatch(_materialised(fn)).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -144,13 +163,11 @@ def start_windowed_pair_counts(
     out_log = AppendLog(spark, out_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         gained = pair_counts(
             delta_pairs(batch.where(F.size("added") > 0), keep=("window_start", "order_id")), by=["window_start"]
         )
         seen = batch.agg(F.max("max_loaded_at").alias("m")).collect()[0]["m"]
         delta_log.append(batch_id, gained, {"max_loaded_at": seen.isoformat() if seen else None})
-        batch.unpersist()
         close_windows(spark, delta_root, out_root, lateness_hours, batch_id)
 
     return _start(deltas, write, checkpoint, available_now)
