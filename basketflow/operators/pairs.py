@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.baskets import dedupe_basket, distinct_baskets
-from basketflow.operators.joins import sized_lookup
+from basketflow.operators.joins import MAX_BROADCAST_ROWS
 
 
 def basket_pairs(
@@ -129,32 +129,49 @@ def top_pairs_per_group(counts: DataFrame, group: Sequence[str], k: int = 5) ->
 def triple_counts(baskets: DataFrame, pair_table: DataFrame, min_count: int = 2) -> DataFrame:
     """``x, y, z, n`` for triples held by at least ``min_count`` orders.
 
-    A triple can only reach ``min_count`` if its pair ``(x, y)`` does, so
-    candidates extend the occurrences of frequent pairs only (the Apriori
-    property) instead of enumerating every triple of every basket.  The
-    occurrence filter ships no basket arrays: matching ``(order, x, y)`` rows
-    are joined back to their basket on ``order_id`` to be extended.
+    A triple can only reach ``min_count`` if each of its three pairs does
+    (the Apriori property).  Candidates therefore extend occurrences of
+    frequent pairs ``(x, y)`` by a later product ``z`` of the same basket, and
+    keep ``z`` only when ``(x, z)`` and ``(y, z)`` are frequent too; only the
+    surviving candidates are counted.
+
+    When the frequent-pair table passes the broadcast size check, every filter
+    is a broadcast semi-join and the basket array travels with its rows, so
+    the only shuffle is the final count.  Otherwise the filters are shuffle
+    semi-joins and the occurrences are joined back to their basket by order.
     """
-    frequent = sized_lookup(frequent_pairs(pair_table, min_count).select("x", "y"))
+    frequent = frequent_pairs(pair_table, min_count).select("x", "y").persist()
+    small = frequent.count() <= MAX_BROADCAST_ROWS
+    lookup = F.broadcast(frequent) if small else frequent
     b = baskets.select("order_id", dedupe_basket("products").alias("_p")).where(F.size("_p") >= 3)
-    occ = basket_pairs_with_position(b).join(frequent, ["x", "y"], "left_semi")
-    extended = occ.join(b, "order_id").select(
+    occ = basket_pairs_with_position(b, carry_basket=small).join(lookup, ["x", "y"], "left_semi")
+    if not small:
+        occ = occ.join(b, "order_id")
+    extended = occ.select(
         "x", "y", F.explode(F.slice("_p", F.col("_j") + 2, F.size("_p"))).alias("z")
     )
+    xz = lookup.select(F.col("x"), F.col("y").alias("z"))
+    yz = lookup.select(F.col("x").alias("y"), F.col("y").alias("z"))
+    candidates = extended.join(yz, ["y", "z"], "left_semi").join(xz, ["x", "z"], "left_semi")
     return (
-        extended.groupBy("x", "y", "z")
+        candidates.groupBy("x", "y", "z")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= F.lit(min_count))
     )
 
 
-def basket_pairs_with_position(b: DataFrame) -> DataFrame:
-    """``order_id, x, y, _j`` for baskets ``_p``; ``_j`` is the 0-based index of ``y``."""
+def basket_pairs_with_position(b: DataFrame, carry_basket: bool = False) -> DataFrame:
+    """``order_id, x, y, _j`` (and ``_p`` if carried) for baskets ``_p``.
+
+    ``_j`` is the 0-based index of ``y`` in the basket.
+    """
     first = b.select("order_id", "_p", F.posexplode("_p").alias("_i", "x"))
     second = first.select(
         "order_id",
+        "_p",
         "x",
         "_i",
         F.posexplode(F.slice("_p", F.col("_i") + 2, F.size("_p"))).alias("_o", "y"),
     )
-    return second.select("order_id", "x", "y", (F.col("_i") + F.col("_o") + 1).alias("_j"))
+    cols = ["order_id", "x", "y", (F.col("_i") + F.col("_o") + 1).alias("_j")]
+    return second.select(*cols, "_p") if carry_basket else second.select(*cols)

@@ -19,6 +19,7 @@ from basketflow.operators import scoring as S
 from basketflow.operators.formatting import format_counts as _format_counts
 from basketflow.operators.formatting import format_top as _format_top
 from basketflow.operators.headers import current_headers, with_order_context
+from basketflow.session import cut_lineage
 from basketflow.sources.tables import Tables
 
 # Shared SQL prefix: non-null lines, distinct (order, product), pair
@@ -163,9 +164,10 @@ SELECT
 def co_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row of totals over the order lines and their pair counts.
 
-    Each total comes from one partial-aggregated input (lines, basket sizes,
-    distinct products, pair counts).  The one-row partial results are stacked
-    with a union and folded by one more aggregate, so no join is needed.
+    Every total but the two line counts derives from one basket aggregation,
+    whose shuffle the planner reuses across the branches.  The one-row
+    partial results are stacked with a union and folded by one more
+    aggregate, so no join is needed.
     """
     names = [
         "n_rows", "n_null_product", "n_orders", "n_single",
@@ -176,18 +178,23 @@ def co_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
         return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast("bigint").alias(c) for c in names])
 
     lines = Tables(spark, root).order_products()
-    items = B.order_items(lines)
+    baskets = B.distinct_baskets(B.order_items(lines))
     line_totals = lines.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("product_id").isNull().cast("bigint")).alias("n_null_product"),
     )
-    size_totals = B.basket_sizes(items).agg(
+    k = F.size("products").cast("bigint")
+    size_totals = baskets.agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.sum((F.col("k") == 1).cast("bigint")).alias("n_single"),
-        F.sum(F.col("k") * (F.col("k") - 1) / 2).cast("bigint").alias("pair_occurrences"),
+        F.sum((k == 1).cast("bigint")).alias("n_single"),
+        F.sum(k * (k - 1) / 2).cast("bigint").alias("pair_occurrences"),
     )
-    products = items.select("product_id").distinct().agg(F.count(F.lit(1)).alias("n_products"))
-    counts = P.co_purchase_counts(items).agg(
+    products = (
+        baskets.select(F.explode("products").alias("product_id"))
+        .distinct()
+        .agg(F.count(F.lit(1)).alias("n_products"))
+    )
+    counts = P.pair_counts(P.basket_pairs(baskets, clean=False)).agg(
         F.count(F.lit(1)).alias("n_pairs"), F.max("n").alias("max_n")
     )
     stacked = row(line_totals).unionByName(row(size_totals)).unionByName(row(products)).unionByName(row(counts))
@@ -204,8 +211,7 @@ GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2
 
 def triple_counts(spark: SparkSession, root: str, min_count: int = 2) -> DataFrame:
     """Orders per product triple, for triples held by at least ``min_count`` orders."""
-    items = _items(spark, root)
-    baskets = B.distinct_baskets(items)
+    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
     return P.triple_counts(baskets, P.pair_counts(P.basket_pairs(baskets, clean=False)), min_count)
 
 
