@@ -70,8 +70,8 @@ def partition_by_order(items: DataFrame, num_partitions: int = 8) -> DataFrame:
 
 
 def basket_sizes(items: DataFrame) -> DataFrame:
-    """``order_id, k``: the number of distinct products of each order."""
-    return distinct_items(items).groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
+    """``order_id, k``: the number of distinct products of each order (one shuffle)."""
+    return distinct_baskets(items).select("order_id", F.size("products").cast("bigint").alias("k"))
 
 
 def product_order_counts(items: DataFrame) -> DataFrame:

@@ -19,9 +19,11 @@ from basketflow.session import checkpoint_root, cut_lineage
 def undirected_edges(counts: DataFrame, min_count: int = 1) -> DataFrame:
     """``src, dst, w``: both directions of every pair with ``n >= min_count``."""
     kept = counts.where(F.col("n") >= F.lit(min_count))
-    return kept.select(F.col("x").alias("src"), F.col("y").alias("dst"), F.col("n").alias("w")).unionByName(
-        kept.select(F.col("y").alias("src"), F.col("x").alias("dst"), F.col("n").alias("w"))
+    both = F.array(
+        F.struct(F.col("x").alias("src"), F.col("y").alias("dst")),
+        F.struct(F.col("y").alias("src"), F.col("x").alias("dst")),
     )
+    return kept.select(F.explode(both).alias("e"), F.col("n").alias("w")).select("e.src", "e.dst", "w")
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:

@@ -54,11 +54,11 @@ def order_context(headers: DataFrame) -> DataFrame:
     )
 
 
-def with_order_context(items: DataFrame, headers: DataFrame, columns: list[str]) -> DataFrame:
-    """Attach per-order header columns to lines; lines of orders without a header drop.
+def with_order_context(rows: DataFrame, headers: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach per-order header columns; rows of orders without a header drop.
 
-    Both sides are keyed by ``order_id`` (one row per order on the header side),
-    an inner shuffle join without skew: an order holds at most the catalogue.
+    Pass one row per order (a basket) where possible: both sides are then
+    aggregated by ``order_id`` and the join needs no further shuffle.
     """
     ctx = order_context(headers).select("order_id", *columns)
-    return items.join(ctx, "order_id")
+    return rows.join(ctx, "order_id")

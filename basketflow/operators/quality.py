@@ -73,16 +73,22 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
 
 def late_line_summary(order_products: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per UTC load day: rows, rows loaded over a day after their order's first row,
-    and the orders such late rows touched."""
+    and the orders such late rows touched.
+
+    Rows are first counted per ``(order, loaded_at)`` with map-side partial
+    counts, so copies of a line fold before any shuffle; the per-order
+    earliest load time is then a window over those folded rows.
+    """
+    folded = order_products.groupBy("order_id", "loaded_at").agg(F.count(F.lit(1)).alias("c"))
     first = F.min("loaded_at").over(Window.partitionBy("order_id"))
-    rows = order_products.select("order_id", "loaded_at", first.alias("first"))
+    rows = folded.select("order_id", "loaded_at", "c", first.alias("first"))
     late = F.col("loaded_at") > F.col("first") + F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
     return (
-        rows.select(utc_date(F.col("loaded_at")).alias("load_day"), "order_id", late.alias("late"))
+        rows.select(utc_date(F.col("loaded_at")).alias("load_day"), "order_id", "c", late.alias("late"))
         .groupBy("load_day")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum(F.col("late").cast("bigint")).alias("n_late"),
+            F.sum("c").cast("bigint").alias("n_rows"),
+            F.sum(F.when(F.col("late"), F.col("c")).otherwise(0)).cast("bigint").alias("n_late"),
             F.count_distinct(F.when(F.col("late"), F.col("order_id"))).alias("n_orders_touched"),
         )
     )

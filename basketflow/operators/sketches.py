@@ -30,11 +30,12 @@ def _one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
     return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in names])
 
 
-def approx_distinct_pairs(items: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_pairs(items: DataFrame, rsd: float = 0.0085) -> DataFrame:
     """``n_pairs_est, n_orders``: HyperLogLog++ estimate of distinct co-purchased pairs.
 
     Pairs are sketched where they are generated; each task ships one sketch
-    (64 KiB at the default precision), never the pairs themselves.
+    (2^15 registers at the default precision, a standard error near 0.6%),
+    never the pairs themselves.
     """
     baskets = distinct_baskets(items)
     pairs = basket_pairs(baskets, clean=False)

@@ -354,13 +354,17 @@ def department_pair_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- header-keyed pair counts ------------------------------------------------
 
-def _context_counts(spark: SparkSession, root: str, columns: list[str], where=None) -> DataFrame:
+def _context_counts(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Pair counts keyed by per-order header columns (store, day, week).
+
+    Lines are first folded into one basket per order (copies fold map-side),
+    then joined to the current header; both sides are one row per order and
+    already partitioned by it, so the join adds no shuffle of order lines.
+    """
     t = Tables(spark, root)
-    items = with_order_context(B.order_items(t.order_products()), t.order_headers(), columns)
-    if where is not None:
-        items = items.where(where)
-    by = [c for c in columns if c != "status"]
-    return P.co_purchase_counts(items.select("order_id", "product_id", *by), by=by)
+    baskets = B.distinct_baskets(B.order_items(t.order_products()))
+    keyed = with_order_context(baskets, t.order_headers(), columns)
+    return P.pair_counts(P.basket_pairs(keyed, keep=columns, clean=False), by=columns)
 
 
 STORE_PAIR_COUNTS_SQL = PAIR_SQL_PREFIX + "," + HEADER_SQL_PREFIX + """
@@ -411,10 +415,10 @@ WHERE cur.status IS NULL OR cur.status <> 'cancelled' GROUP BY 1, 2
 def active_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pair counts over orders that are not cancelled (orders without a header kept)."""
     t = Tables(spark, root)
-    items = B.order_items(t.order_products())
+    baskets = B.distinct_baskets(B.order_items(t.order_products()))
     cancelled = current_headers(t.order_headers()).where(F.col("status") == "cancelled").select("order_id")
-    kept = items.join(cancelled, "order_id", "left_anti")
-    return P.co_purchase_counts(kept)
+    kept = baskets.join(cancelled, "order_id", "left_anti")
+    return P.pair_counts(P.basket_pairs(kept, clean=False))
 
 
 PAIR_COUNT_CHANGE_SQL = PAIR_SQL_PREFIX + "," + HEADER_SQL_PREFIX + """,
@@ -431,10 +435,11 @@ SELECT x, y, n_before, n_after, n_after - n_before AS change FROM s
 def pair_count_change(spark: SparkSession, root: str, split: str = "2026-07-01T00:00:00Z") -> DataFrame:
     """Pair counts before and after a UTC instant of order placement, and the change."""
     t = Tables(spark, root)
-    items = with_order_context(B.order_items(t.order_products()), t.order_headers(), ["placed_at"])
+    baskets = B.distinct_baskets(B.order_items(t.order_products()))
+    keyed = with_order_context(baskets, t.order_headers(), ["placed_at"])
     cut = F.to_timestamp(F.lit(split.replace("Z", "+00:00")))
-    tagged = items.select("order_id", "product_id", (F.col("placed_at") >= cut).alias("after"))
-    counts = P.co_purchase_counts(tagged, by=["after"])
+    tagged = keyed.select("order_id", "products", (F.col("placed_at") >= cut).alias("after"))
+    counts = P.pair_counts(P.basket_pairs(tagged, keep=["after"], clean=False), by=["after"])
     return (
         counts.groupBy("x", "y")
         .agg(
