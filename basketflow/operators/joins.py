@@ -7,10 +7,11 @@ shuffle join, where adaptive execution splits skewed keys (a hot product).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.session import cut_lineage
+
 # Rows of a lookup side that may be shipped to every executor.  A row of a
 # per-product table is a few dozen bytes, so this keeps broadcasts well under
 # the default 8 GB broadcast limit and typical executor memory.
@@ -20,10 +21,13 @@ MAX_BROADCAST_ROWS = 2_000_000
 def sized_lookup(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = True) -> DataFrame:
     """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Derived sides are persisted first so the count and the join read the same
-    materialised rows instead of computing them twice.
+    Derived sides (``persist``) are first written once to the shared
+    checkpoint folder, so the count and the join read the same materialised
+    rows instead of computing them twice, and nothing stays pinned in memory.
+    Pass ``persist=False`` for sides that are cheap to recompute, such as a
+    catalogue read straight from Parquet.
     """
     if persist:
-        small = small.persist(StorageLevel.MEMORY_AND_DISK)
+        small = cut_lineage(small)
     n = small.count()
     return F.broadcast(small) if n <= max_rows else small

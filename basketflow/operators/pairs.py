@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.baskets import dedupe_basket, distinct_baskets
 from basketflow.operators.joins import MAX_BROADCAST_ROWS
+from basketflow.session import cut_lineage
 
 
 def basket_pairs(
@@ -140,7 +141,7 @@ def triple_counts(baskets: DataFrame, pair_table: DataFrame, min_count: int = 2)
     the only shuffle is the final count.  Otherwise the filters are shuffle
     semi-joins and the occurrences are joined back to their basket by order.
     """
-    frequent = frequent_pairs(pair_table, min_count).select("x", "y").persist()
+    frequent = cut_lineage(frequent_pairs(pair_table, min_count).select("x", "y"))
     small = frequent.count() <= MAX_BROADCAST_ROWS
     lookup = F.broadcast(frequent) if small else frequent
     b = baskets.select("order_id", dedupe_basket("products").alias("_p")).where(F.size("_p") >= 3)

@@ -39,7 +39,7 @@ def line_quality_summary(raw: DataFrame) -> DataFrame:
 
 def unknown_product_lines(order_products: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose product id is absent from the catalogue, per product id."""
-    catalogue = sized_lookup(products.select("product_id").distinct())
+    catalogue = sized_lookup(products.select("product_id").distinct(), persist=False)
     unknown = order_products.where(F.col("product_id").isNotNull()).join(
         catalogue, "product_id", "left_anti"
     )

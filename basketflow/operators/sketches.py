@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketflow.operators.baskets import basket_sizes, distinct_baskets, product_order_counts
 from basketflow.operators.joins import sized_lookup
 from basketflow.operators.pairs import basket_pairs, pair_counts
+from basketflow.session import cut_lineage
 
 
 def _one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
@@ -86,9 +87,9 @@ def minhash_signatures(items: DataFrame, num_hashes: int = 255, min_orders: int
     product present in most orders still aggregates in parallel.  Products in
     fewer than ``min_orders`` orders are left out.
     """
-    lines = items.select("order_id", "product_id")
+    lines = items.select("order_id", "product_id").distinct()
     hashes = [F.min(F.xxhash64(F.lit(i), F.col("order_id"))).alias(f"h{i}") for i in range(num_hashes)]
-    sigs = lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("_c"), *hashes)
+    sigs = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"), *hashes)
     return sigs.where(F.col("_c") >= min_orders).select(
         "product_id", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig")
     )
@@ -111,7 +112,7 @@ def minhash_similar_products(
     ``threshold - margin``.  No pair of products is compared unless it shares
     a band bucket.
     """
-    sigs = minhash_signatures(items, num_hashes, min_orders).persist()
+    sigs = cut_lineage(minhash_signatures(items, num_hashes, min_orders))
     bands = num_hashes // rows_per_band
     band_keys = F.array(
         *[
@@ -123,7 +124,7 @@ def minhash_similar_products(
     left = buckets.select("band", "key", F.col("product_id").alias("x"))
     right = buckets.select("band", "key", F.col("product_id").alias("y"))
     candidates = left.join(right, ["band", "key"]).where(F.col("x") < F.col("y")).select("x", "y").distinct()
-    lookup = sized_lookup(sigs)
+    lookup = sized_lookup(sigs, persist=False)
     sx = lookup.select(F.col("product_id").alias("x"), F.col("sig").alias("sx"))
     sy = lookup.select(F.col("product_id").alias("y"), F.col("sig").alias("sy"))
     equal = F.aggregate(

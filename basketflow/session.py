@@ -30,8 +30,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there, so a lost executor does not force
-    recomputation from the first iteration.  The folder must be on storage
-    every executor can reach; it is read from the session and never invented.
+    recomputation from the first iteration.  On a cluster the folder must be
+    on storage every executor can reach, so it is read from the session and a
+    missing setting is an error.  Only a single-machine (``local``) session
+    without the setting gets a new temporary folder, since there every
+    executor shares the machine's disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -40,9 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir", None
         )
         if conf_dir is None:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
+                )
+            import tempfile
+
+            conf_dir = tempfile.mkdtemp(prefix="basketflow-checkpoints-")
         sc.setCheckpointDir(conf_dir)
         root = sc.getCheckpointDir()
     return root
