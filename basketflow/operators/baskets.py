@@ -88,6 +88,19 @@ def product_order_counts(items: DataFrame) -> DataFrame:
     )
 
 
+def basket_product_counts(baskets: DataFrame) -> DataFrame:
+    """``product_id, n_orders`` from distinct baskets (each product once per basket).
+
+    Partial counts combine map-side, so a product in most baskets is still
+    counted in parallel.
+    """
+    return (
+        baskets.select(F.explode("products").alias("product_id"))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+    )
+
+
 def basket_size_histogram(items: DataFrame) -> DataFrame:
     """``k, n_orders, n_pairs``: orders by number of distinct products."""
     return (

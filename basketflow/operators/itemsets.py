@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.baskets import distinct_baskets, product_order_counts
+from basketflow.operators.baskets import basket_product_counts, distinct_baskets
 from basketflow.operators.joins import sized_lookup
 from basketflow.session import checkpoint_root, cut_lineage
 
@@ -24,11 +24,11 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01, max_size: int
     """``items, size, n`` for every itemset held by at least ``min_support * N`` orders."""
     spark = items.sparkSession
     checkpoint_root(spark)
-    baskets = distinct_baskets(items).persist()
+    baskets = cut_lineage(distinct_baskets(items))
     n_orders = baskets.count()
     bar = min_support * n_orders
-    singles = product_order_counts(items).where(F.col("n_orders") >= F.lit(bar))
-    frequent_ids = sized_lookup(singles.select("product_id"))
+    singles = cut_lineage(basket_product_counts(baskets).where(F.col("n_orders") >= F.lit(bar)))
+    frequent_ids = sized_lookup(singles.select("product_id"), persist=False)
     levels = [
         singles.select(
             F.array(F.col("product_id")).alias("items"),
@@ -36,7 +36,8 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01, max_size: int
             F.col("n_orders").cast("bigint").alias("n"),
         )
     ]
-    restricted = distinct_baskets(items.join(frequent_ids, "product_id", "left_semi"))
+    exploded = baskets.select("order_id", F.explode("products").alias("product_id"))
+    restricted = distinct_baskets(exploded.join(frequent_ids, "product_id", "left_semi"))
     occ = restricted.select(
         "order_id", F.col("products").alias("_p"), F.posexplode("products").alias("_j", "_x")
     ).select("order_id", "_p", F.array("_x").alias("items"), "_j")
@@ -59,7 +60,6 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01, max_size: int
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
-    baskets.unpersist()
     return out.select("items", F.col("size").cast("int").alias("size"), F.col("n").cast("bigint").alias("n"))
 
 

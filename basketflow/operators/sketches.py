@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.baskets import basket_sizes, distinct_baskets, product_order_counts
+from basketflow.operators.baskets import basket_product_counts, basket_sizes, distinct_baskets
 from basketflow.operators.joins import sized_lookup
 from basketflow.operators.pairs import basket_pairs, pair_counts
 from basketflow.session import cut_lineage
@@ -56,11 +56,12 @@ def heavy_pairs(items: DataFrame, phi: float = 0.0005, eps: float = 0.0001) -> D
     ``eps`` only documents the contract.
     """
     del eps
-    sizes = basket_sizes(items)
-    total = sizes.agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).alias("p")).collect()[0]["p"] or 0
+    baskets = cut_lineage(distinct_baskets(items))
+    k = F.size("products")
+    total = baskets.agg(F.sum(k * (k - 1) / 2).alias("p")).collect()[0]["p"] or 0
     bar = phi * float(total)
-    heavy = sized_lookup(product_order_counts(items).where(F.col("n_orders") >= F.lit(bar)).select("product_id"))
-    kept = items.join(heavy, "product_id", "left_semi")
+    heavy = sized_lookup(basket_product_counts(baskets).where(F.col("n_orders") >= F.lit(bar)).select("product_id"))
+    kept = baskets.select("order_id", F.explode("products").alias("product_id")).join(heavy, "product_id", "left_semi")
     counts = pair_counts(basket_pairs(distinct_baskets(kept), clean=False))
     return counts.where(F.col("n") >= F.lit(bar)).select("x", "y", F.col("n").alias("n_est"))
 

@@ -285,8 +285,8 @@ FROM d JOIN c ca ON ca.product_id = d.a JOIN c cb ON cb.product_id = d.b, tot
 
 def pair_rules(spark: SparkSession, root: str, min_count: int = 1) -> DataFrame:
     """Both directions of each co-purchased pair with support, confidence and lift."""
-    items = _items(spark, root)
-    return S.pair_rules(items, P.co_purchase_counts(items), min_count)
+    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
+    return S.pair_rules(baskets, P.pair_counts(P.basket_pairs(baskets, clean=False)), min_count)
 
 
 PAIR_SIMILARITY_SQL = PAIR_SQL_PREFIX + """,
@@ -298,8 +298,8 @@ FROM counts JOIN c cx ON cx.product_id = x JOIN c cy ON cy.product_id = y
 
 def pair_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard and cosine similarity of co-purchased pairs by their order sets."""
-    items = _items(spark, root)
-    return S.pair_similarity(items, P.co_purchase_counts(items))
+    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
+    return S.pair_similarity(baskets, P.pair_counts(P.basket_pairs(baskets, clean=False)))
 
 
 BASKET_RECOMMENDATIONS_SQL = PAIR_SQL_PREFIX + """,
@@ -318,8 +318,9 @@ SELECT order_id, CAST(rank AS INTEGER) AS rank, q AS product_id, CAST(score AS B
 
 def basket_recommendations(spark: SparkSession, root: str, partners: int = 10, per_order: int = 3) -> DataFrame:
     """Per order, the products most often bought with what it already holds."""
-    items = _items(spark, root)
-    return S.basket_recommendations(items, P.co_purchase_counts(items), partners, per_order)
+    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
+    counts = P.pair_counts(P.basket_pairs(baskets, clean=False))
+    return S.basket_recommendations(baskets, counts, partners, per_order)
 
 
 NAMED_TOP_PAIRS_SQL = PAIR_SQL_PREFIX + """,

@@ -16,9 +16,10 @@ from basketflow.operators import graph as G
 from basketflow.operators import itemsets as I
 from basketflow.operators import models as ML
 from basketflow.operators import sketches as SK
-from basketflow.operators.baskets import distinct_baskets, order_items, product_order_counts
+from basketflow.operators.baskets import basket_product_counts, distinct_baskets, order_items
 from basketflow.operators.joins import sized_lookup
-from basketflow.operators.pairs import co_purchase_counts
+from basketflow.operators.pairs import basket_pairs, co_purchase_counts, pair_counts
+from basketflow.session import cut_lineage
 from basketflow.sources.tables import Tables
 
 
@@ -36,8 +37,8 @@ def association_rules(
 ) -> DataFrame:
     """Rules ``A -> c`` over the frequent itemsets with support, confidence and lift."""
     items = _items(spark, root)
+    sets = cut_lineage(I.frequent_itemsets(items, min_support))
     n_orders = distinct_baskets(items).count()
-    sets = I.frequent_itemsets(items, min_support)
     return I.association_rules(sets, n_orders, min_confidence)
 
 
@@ -62,10 +63,10 @@ def product_communities(
     give; it is weighted by cosine similarity ``n / sqrt(c(x) c(y))``, which
     discounts a product found in most baskets.
     """
-    items = _items(spark, root)
-    n_orders = distinct_baskets(items).count()
-    counts = co_purchase_counts(items).where(F.col("n") >= F.lit(min_count))
-    c = sized_lookup(product_order_counts(items))
+    baskets = cut_lineage(distinct_baskets(_items(spark, root)))
+    n_orders = baskets.count()
+    counts = pair_counts(basket_pairs(baskets, clean=False)).where(F.col("n") >= F.lit(min_count))
+    c = sized_lookup(basket_product_counts(baskets))
     scored = counts.join(c.select(F.col("product_id").alias("x"), F.col("n_orders").alias("cx")), "x").join(
         c.select(F.col("product_id").alias("y"), F.col("n_orders").alias("cy")), "y"
     )
