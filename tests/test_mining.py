@@ -15,7 +15,6 @@ from conftest import items_df, rows
 from basketflow.operators import graph as G
 from basketflow.operators import itemsets as I
 from basketflow.operators import sketches as SK
-from basketflow.operators import pairs as P
 from basketflow.plans import mining as MN
 
 
