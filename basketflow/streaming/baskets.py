@@ -38,28 +38,46 @@ def _delta_schema(keys: list[StructField]) -> StructType:
 
 
 def _advance(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
     held = list(state.get[0]) if state.exists else []
     seen = set(held)
     new: set[int] = set()
     latest = None
+    expiry = None
     for pdf in pdfs:
+        if "expire_at" in pdf.columns and expiry is None and len(pdf):
+            expiry = int(pd.Timestamp(pdf["expire_at"].iloc[0]).value // 1_000_000)
         counted = pdf.loc[pdf["counted"], "product_id"].dropna()
         new.update(counted.astype("int64").unique().tolist())
         m = pdf["loaded_at"].max()
         latest = m if latest is None or (m is not None and m > latest) else latest
-    added = sorted(new - seen)
-    if added:
-        state.update((sorted(seen.union(added)),))
+    closed = expiry is not None and expiry <= state.getCurrentWatermarkMs()
+    added = [] if closed else sorted(new - seen)
+    if closed:
+        if state.exists:
+            state.remove()
+    else:
+        if added:
+            state.update((sorted(seen.union(added)),))
+        if expiry is not None and state.exists:
+            state.setTimeoutTimestamp(expiry)
     row = {f"k{i}": [v] for i, v in enumerate(key)}
     row.update({"added": [added], "held": [sorted(seen)], "max_loaded_at": [latest]})
     yield pd.DataFrame(row)
 
 
-def basket_deltas(lines: DataFrame, keys: list[str]) -> DataFrame:
+def basket_deltas(lines: DataFrame, keys: list[str], expiring: bool = False) -> DataFrame:
     """Stream of ``keys..., added, held, max_loaded_at`` per touched group and batch.
 
     ``lines`` carries ``keys``, ``product_id``, ``loaded_at`` and a boolean
-    ``counted`` (rows not counted still advance ``max_loaded_at``).
+    ``counted`` (rows not counted still advance ``max_loaded_at``).  With
+    ``expiring`` the lines also carry ``expire_at``, the same for every line
+    of a group, and the stream has a watermark: a group's state is dropped
+    once the watermark passes it, so state stays bounded by the open groups.
+    Without it the state of an order is kept for as long as the query runs,
+    since a line of any order may still arrive.
     """
     fields = [lines.schema[k] for k in keys]
     renamed = [StructField(f"k{i}", f.dataType, True) for i, f in enumerate(fields)]
@@ -68,6 +86,6 @@ def basket_deltas(lines: DataFrame, keys: list[str]) -> DataFrame:
         _delta_schema(renamed),
         STATE_SCHEMA,
         "append",
-        GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.EventTimeTimeout if expiring else GroupStateTimeout.NoTimeout,
     )
     return out.toDF(*keys, "added", "held", "max_loaded_at")

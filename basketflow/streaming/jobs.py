@@ -151,65 +151,75 @@ def start_windowed_pair_counts(
     its counts are then written once to ``out_root``.
     """
     ctx = order_context(headers).select("order_id", "window_start")
-    lines = read_line_stream(spark, source, files_per_batch).where(F.col("order_id").isNotNull())
+    lines = (
+        read_line_stream(spark, source, files_per_batch)
+        .where(F.col("order_id").isNotNull())
+        .withWatermark("loaded_at", f"{int(lateness_hours)} hours")
+    )
     joined = lines.join(ctx, "order_id")
     closes = F.col("window_start") + F.expr(f"INTERVAL {24 + int(lateness_hours)} HOURS")
     tagged = joined.select(
-        "window_start", "order_id", "product_id", "loaded_at",
+        "window_start", "order_id", "product_id", "loaded_at", closes.alias("expire_at"),
         (F.col("product_id").isNotNull() & (F.col("loaded_at") < closes)).alias("counted"),
     )
-    deltas = basket_deltas(tagged, ["window_start", "order_id"])
+    deltas = basket_deltas(tagged, ["window_start", "order_id"], expiring=True)
     delta_log = AppendLog(spark, delta_root)
-    out_log = AppendLog(spark, out_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         gained = pair_counts(
             delta_pairs(batch.where(F.size("added") > 0), keep=("window_start", "order_id")), by=["window_start"]
         )
-        seen = batch.agg(F.max("max_loaded_at").alias("m")).collect()[0]["m"]
-        delta_log.append(batch_id, gained, {"max_loaded_at": seen.isoformat() if seen else None})
-        close_windows(spark, delta_root, out_root, lateness_hours, batch_id)
+        stats = batch.agg(
+            F.max("max_loaded_at").alias("m"), F.collect_set("window_start").alias("w")
+        ).collect()[0]
+        seen = stats["m"]
+        meta = {
+            "max_loaded_at": seen.isoformat() if seen else None,
+            "windows": sorted(w.isoformat() for w in stats["w"] or []),
+        }
+        delta_log.append(batch_id, gained, meta)
+        close_windows(spark, delta_root, out_root, lateness_hours)
 
     return _start(deltas, write, checkpoint, available_now)
 
 
 def close_windows(
-    spark: SparkSession, delta_root: str, out_root: str, lateness_hours: int = 48,
-    batch_id: int | None = None, flush: bool = False,
+    spark: SparkSession, delta_root: str, out_root: str, lateness_hours: int = 48, flush: bool = False,
 ) -> None:
     """Emit the counts of every day that has closed and was not emitted yet.
 
-    With ``flush`` every remaining day is closed (the source is complete).
+    Which days exist and how far the stream has read come from the batch
+    metadata, so deciding costs no data scan; only the closing days' deltas
+    are read (pruned by the ``window_start`` filter).  With ``flush`` every
+    remaining day is closed (the source is complete).
     """
     import datetime as dt
 
     delta_log = AppendLog(spark, delta_root)
     out_log = AppendLog(spark, out_root)
-    metas = delta_log.meta()
-    stamps = [m.get("max_loaded_at") for m in metas.values() if m.get("max_loaded_at")]
-    emitted = set()
-    for m in out_log.meta().values():
-        emitted.update(m.get("windows", []))
-    deltas = delta_log.read(WINDOW_DELTA_SCHEMA)
-    days = [r["window_start"] for r in deltas.select("window_start").distinct().collect()]
-    if not stamps and not flush:
-        return
+    metas = delta_log.meta().values()
+    stamps = [m["max_loaded_at"] for m in metas if m.get("max_loaded_at")]
+    days = {w for m in metas for w in m.get("windows", [])}
+    emitted = {w for m in out_log.meta().values() for w in m.get("windows", [])}
     horizon = max(dt.datetime.fromisoformat(s) for s in stamps) if stamps else None
     span = dt.timedelta(hours=24 + lateness_hours)
     ready = sorted(
-        d for d in days
-        if d.isoformat() not in emitted and (flush or (horizon is not None and _aware(d) + span <= _aware(horizon)))
+        d for d in days - emitted
+        if flush or (horizon is not None and _aware(dt.datetime.fromisoformat(d)) + span <= _aware(horizon))
     )
     if not ready:
         return
+    stamps_ready = [dt.datetime.fromisoformat(d) for d in ready]
     out = (
-        deltas.where(F.col("window_start").isin(ready))
+        delta_log.read(WINDOW_DELTA_SCHEMA)
+        .where(F.col("window_start").isin(stamps_ready))
         .groupBy("window_start", "x", "y")
         .agg(F.sum("n").cast("bigint").alias("n"))
         .where(F.col("n") > 0)
     )
-    next_id = (max(out_log.committed()) + 1) if out_log.committed() else 0
-    out_log.append(next_id, out, {"windows": [d.isoformat() for d in ready]})
+    committed = out_log.committed()
+    next_id = (max(committed) + 1) if committed else 0
+    out_log.append(next_id, out, {"windows": ready})
 
 
 def _aware(t):
