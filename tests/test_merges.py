@@ -64,3 +64,18 @@ def test_snapshot_ignores_uncommitted_versions(spark, scratch):
     assert table.read().count() == 3
     table.write(spark.range(5))
     assert table.read().count() == 5
+
+
+def test_ingest_checks_schema_and_dedupes(spark, scratch):
+    import pytest
+
+    t = dt.datetime(2026, 1, 1)
+    good = spark.createDataFrame(
+        [(1, 2, 1, 0, t), (1, 2, 1, 0, t), (1, 2, 2, 0, t), (1, None, 3, 0, t), (1, 3, None, None, t)],
+        "order_id bigint, product_id bigint, add_to_cart_order int, reordered int, loaded_at timestamp",
+    )
+    M.ingest_order_products(good, scratch + "/clean")
+    assert SnapshotTable(spark, scratch + "/clean").read().count() == 3
+    wrong = good.withColumn("product_id", good["product_id"].cast("string"))
+    with pytest.raises(ValueError):
+        M.ingest_order_products(wrong, scratch + "/bad")

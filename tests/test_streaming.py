@@ -82,3 +82,39 @@ def test_text_ingest_exactly_once(spark, scratch):
     S.start_text_ingest(spark, landing, good, bad, ck).awaitTermination()
     got = rows(S.ingested_lines(spark, good), "file_name", "line_no", "order_id", "product_id")
     assert got == [("a.csv", 2, 1, 2), ("a.csv", 3, 1, 3), ("b.csv", 1, 2, 5), ("b.csv", 3, 2, 6)]
+
+
+def test_windowed_counts_drop_lines_beyond_lateness(spark, scratch):
+    day = dt.datetime(2026, 3, 2)
+    schema = "order_id bigint, version int, status string, shopper_id bigint, store_id int, placed_at timestamp, updated_at timestamp"
+    # Made-up headers: both orders placed on 2 March; order 2's version 2 moves it to 3 March.
+    headers = spark.createDataFrame(
+        [
+            (1, 1, "placed", 1, 101, day + dt.timedelta(hours=9), day),
+            (2, 1, "placed", 2, 101, day + dt.timedelta(hours=10), day),
+            (2, 2, "amended", 2, 101, day + dt.timedelta(hours=30), day),
+        ],
+        schema,
+    )
+    line_schema = "order_id bigint, product_id bigint, add_to_cart_order int, reordered int, loaded_at timestamp"
+    src = f"{scratch}/landing"
+    # Made-up arrivals: order 1's third product loads 80 hours after midnight,
+    # past the day's end plus 48 hours, so it must not count.
+    batches = [
+        [(1, 10, 1, 0, day + dt.timedelta(hours=10)), (1, 11, 2, 0, day + dt.timedelta(hours=11)),
+         (2, 10, 1, 0, day + dt.timedelta(hours=31)), (2, 11, 2, 0, day + dt.timedelta(hours=31))],
+        [(2, 12, 3, 0, day + dt.timedelta(hours=70)), (1, 12, 3, 0, day + dt.timedelta(hours=80))],
+    ]
+    for i, b in enumerate(batches):
+        spark.createDataFrame(b, line_schema).coalesce(1).write.parquet(f"{src}/b{i}")
+    S.start_windowed_pair_counts(
+        spark, f"{src}/*", headers, f"{scratch}/d", f"{scratch}/o", f"{scratch}/ck"
+    ).awaitTermination()
+    S.close_windows(spark, f"{scratch}/d", f"{scratch}/o", flush=True)
+    got = rows(S.emitted_window_counts(spark, f"{scratch}/o"), "window_start", "x", "y", "n")
+    assert got == [
+        (dt.datetime(2026, 3, 2), 10, 11, 1),
+        (dt.datetime(2026, 3, 3), 10, 11, 1),
+        (dt.datetime(2026, 3, 3), 10, 12, 1),
+        (dt.datetime(2026, 3, 3), 11, 12, 1),
+    ]
