@@ -20,18 +20,43 @@ from basketflow.operators.joins import MAX_BROADCAST_ROWS
 from basketflow.session import cut_lineage
 
 
+# Baskets with more distinct products than this have their pairs generated by
+# several tasks (chunk by chunk) instead of one; see ``basket_pairs``.
+WIDE_BASKET = 4096
+CHUNK = 1024
+
+
 def basket_pairs(
-    baskets: DataFrame, keep: Sequence[str] = ("order_id",), clean: bool = True
+    baskets: DataFrame,
+    keep: Sequence[str] = ("order_id",),
+    clean: bool = True,
+    wide: int | None = WIDE_BASKET,
+    chunk: int = CHUNK,
 ) -> DataFrame:
     """Every 2-element subset of each basket as ``keep..., x, y`` with ``x < y``.
 
     With ``clean`` the basket array is deduplicated and sorted first, so the
     result never holds a self-pair or a reversed pair whatever array it is
     given; pass ``clean=False`` only for arrays already distinct and sorted.
+
+    A basket of ``k`` products yields ``k(k-1)/2`` pairs.  Up to ``wide``
+    products they are generated in the basket's own task.  A wider basket is
+    cut into sorted chunks of ``chunk`` products; each pair of chunks is
+    shuffled to its own task (about ``k^2/chunk`` ids shipped in all) and yields
+    its share of the pairs there, so no single task generates the pairs of a
+    huge basket.  The chunk pairs come from the basket row itself, so the
+    split needs no join.
     """
     keep = list(keep)
     arr = dedupe_basket("products") if clean else F.col("products")
     b = baskets.select(*keep, arr.alias("_p")).where(F.size("_p") >= 2)
+    if wide is None:
+        return _pairs_in_task(b, keep)
+    narrow = _pairs_in_task(b.where(F.size("_p") <= wide), keep)
+    return narrow.unionByName(_pairs_by_chunk(b.where(F.size("_p") > wide), keep, chunk))
+
+
+def _pairs_in_task(b: DataFrame, keep: list[str]) -> DataFrame:
     first = b.select(*keep, "_p", F.posexplode("_p").alias("_i", "x"))
     return first.select(
         *keep,
@@ -40,6 +65,31 @@ def basket_pairs(
     )
 
 
+def _pairs_by_chunk(b: DataFrame, keep: list[str], chunk: int) -> DataFrame:
+    n = F.ceil(F.size("_p") / F.lit(chunk)).cast("int")
+    chunk_pairs = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), n - 1),
+            lambda i: F.transform(F.sequence(i, n - 1), lambda j: F.struct(i.alias("ci"), j.alias("cj"))),
+        )
+    )
+    spread = (
+        b.select(*keep, "_p", F.explode(chunk_pairs).alias("_cp"))
+        .select(
+            *keep,
+            (F.col("_cp.ci") == F.col("_cp.cj")).alias("_same"),
+            F.slice("_p", F.col("_cp.ci") * chunk + 1, chunk).alias("_cx"),
+            F.slice("_p", F.col("_cp.cj") * chunk + 1, chunk).alias("_cy"),
+        )
+        .repartition(*keep, "_cx")
+    )
+    # One path for both kinds of chunk pair: within a chunk, y runs over the
+    # rest of the chunk after x; across chunks, over all of the later chunk.
+    xs = spread.select(*keep, "_same", "_cx", "_cy", F.posexplode("_cx").alias("_i", "x"))
+    partners = F.when(F.col("_same"), F.slice("_cx", F.col("_i") + 2, F.size("_cx"))).otherwise(F.col("_cy"))
+    return xs.select(*keep, "x", F.explode(partners).alias("y"))
+
+
 def basket_triples(baskets: DataFrame, keep: Sequence[str] = ("order_id",)) -> DataFrame:
     """Every 3-element subset of each basket as ``keep..., x, y, z`` ascending."""
     keep = list(keep)

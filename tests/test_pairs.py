@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 from conftest import items_df, lines_from_text, rows
+from pyspark.sql import functions as F
 
 from basketflow.operators import baskets as B
 from basketflow.operators import pairs as P
@@ -104,3 +105,24 @@ def test_top_per_group(spark):
     )
     got = rows(P.top_pairs_per_group(df, ["g"], 2), "g", "rank", "x", "y", "n")
     assert got == [("a", 1, 1, 2, 5), ("a", 2, 1, 3, 5), ("b", 1, 4, 5, 2)]
+
+
+def test_wide_baskets_split_into_chunks_match(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up baskets: a few wide ones among narrow ones.
+    data = [(o, rnd.randrange(60)) for o in range(40) for _ in range(rnd.randint(1, 30))]
+    baskets = B.distinct_baskets(items_df(spark, data))
+    whole = rows(P.basket_pairs(baskets, wide=None), "order_id", "x", "y")
+    split = rows(P.basket_pairs(baskets, wide=5, chunk=3), "order_id", "x", "y")
+    assert split == whole
+    keyed = baskets.withColumn("store", F.lit(7))
+    assert rows(P.basket_pairs(keyed, keep=["order_id", "store"], wide=4, chunk=2), "order_id", "x", "y") == whole
+
+
+def test_wide_basket_over_threshold(spark):
+    items = items_df(spark, [(1, p) for p in range(5000)] + [(2, 1), (2, 2)])
+    counts = P.co_purchase_counts(items)
+    agg = counts.selectExpr("count(*) AS c", "max(n) AS hi").first()
+    assert (agg.c, agg.hi) == (5000 * 4999 // 2, 2)
