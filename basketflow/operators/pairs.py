@@ -74,14 +74,17 @@ def _pairs_by_chunk(b: DataFrame, keep: list[str], chunk: int) -> DataFrame:
         )
     )
     spread = (
-        b.select(*keep, "_p", F.explode(chunk_pairs).alias("_cp"))
+        b.select(*keep, "_p", F.xxhash64("_p").alias("_b"), F.explode(chunk_pairs).alias("_cp"))
         .select(
             *keep,
+            "_b",
+            F.col("_cp.ci").alias("_ci"),
+            F.col("_cp.cj").alias("_cj"),
             (F.col("_cp.ci") == F.col("_cp.cj")).alias("_same"),
             F.slice("_p", F.col("_cp.ci") * chunk + 1, chunk).alias("_cx"),
             F.slice("_p", F.col("_cp.cj") * chunk + 1, chunk).alias("_cy"),
         )
-        .repartition(*keep, "_cx")
+        .repartition("_b", "_ci", "_cj")
     )
     # One path for both kinds of chunk pair: within a chunk, y runs over the
     # rest of the chunk after x; across chunks, over all of the later chunk.
