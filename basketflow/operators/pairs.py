@@ -20,9 +20,7 @@ from basketflow.operators.joins import MAX_BROADCAST_ROWS
 from basketflow.session import cut_lineage
 
 
-# Baskets with more distinct products than this have their pairs generated by
-# several tasks (chunk by chunk) instead of one; see ``basket_pairs``.
-WIDE_BASKET = 4096
+# Products per chunk when a wide basket's pairs are split across tasks.
 CHUNK = 1024
 
 
@@ -30,7 +28,7 @@ def basket_pairs(
     baskets: DataFrame,
     keep: Sequence[str] = ("order_id",),
     clean: bool = True,
-    wide: int | None = WIDE_BASKET,
+    wide: int | None = None,
     chunk: int = CHUNK,
 ) -> DataFrame:
     """Every 2-element subset of each basket as ``keep..., x, y`` with ``x < y``.
@@ -39,13 +37,15 @@ def basket_pairs(
     result never holds a self-pair or a reversed pair whatever array it is
     given; pass ``clean=False`` only for arrays already distinct and sorted.
 
-    A basket of ``k`` products yields ``k(k-1)/2`` pairs.  Up to ``wide``
-    products they are generated in the basket's own task.  A wider basket is
-    cut into sorted chunks of ``chunk`` products; each pair of chunks is
-    shuffled to its own task (about ``k^2/chunk`` ids shipped in all) and yields
-    its share of the pairs there, so no single task generates the pairs of a
-    huge basket.  The chunk pairs come from the basket row itself, so the
-    split needs no join.
+    A basket of ``k`` products yields ``k(k-1)/2`` pairs, generated by default
+    in the basket's own task.  A basket's size is bounded by the catalogue, so
+    this never fails, but one very wide basket makes one long task.  With
+    ``wide`` set, baskets above that size are cut into sorted chunks of
+    ``chunk`` products instead; each pair of chunks is shuffled to its own
+    task (about ``k^2/chunk`` ids shipped in all) and yields its share of the
+    pairs there.  The chunk pairs come from the basket row itself, so the
+    split needs no join.  The split reads the basket shuffle a second time,
+    so it is worth enabling only where such baskets are known to occur.
     """
     keep = list(keep)
     arr = dedupe_basket("products") if clean else F.col("products")
@@ -127,11 +127,12 @@ def pair_counts(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).alias("n"))
 
 
-def co_purchase_counts(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def co_purchase_counts(items: DataFrame, by: Sequence[str] = (), wide: int | None = None) -> DataFrame:
     """Orders per product pair from ``(order_id, product_id, by...)`` lines.
 
     ``by`` columns must be functions of the order (its store, its day), so they
-    travel with the basket and split the counts per group.
+    travel with the basket and split the counts per group.  ``wide`` enables
+    the split of very wide baskets (see :func:`basket_pairs`).
     """
     by = list(by)
     if by:
@@ -140,7 +141,7 @@ def co_purchase_counts(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     else:
         baskets = distinct_baskets(items)
-    return pair_counts(basket_pairs(baskets, keep=by, clean=False), by=by)
+    return pair_counts(basket_pairs(baskets, keep=by, clean=False, wide=wide), by=by)
 
 
 def frequent_pairs(counts: DataFrame, min_count: int = 2) -> DataFrame:

@@ -123,6 +123,6 @@ def test_wide_baskets_split_into_chunks_match(spark):
 
 def test_wide_basket_over_threshold(spark):
     items = items_df(spark, [(1, p) for p in range(5000)] + [(2, 1), (2, 2)])
-    counts = P.co_purchase_counts(items)
+    counts = P.co_purchase_counts(items, wide=4096)
     agg = counts.selectExpr("count(*) AS c", "max(n) AS hi").first()
     assert (agg.c, agg.hi) == (5000 * 4999 // 2, 2)

@@ -16,22 +16,25 @@ def _plan(df) -> str:
 
 def test_core_plan(spark, data_dir):
     items = B.order_items(Tables(spark, f"{data_dir}/sf0.001").order_products())
-    in_task = P.pair_counts(P.basket_pairs(B.distinct_baskets(items), clean=False, wide=None))
-    plan = _plan(in_task)
+    counts = P.co_purchase_counts(items)
+    plan = _plan(counts)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
-    counts = P.co_purchase_counts(items)
-    counts.collect()
-    final = _plan(counts)
-    # The branch that splits wide baskets is pruned at run time when none
-    # exists: only the basket shuffle and the pair shuffle run.
-    ran = final.split("== Initial Plan ==")[0]
-    assert "isFinalPlan=true" in ran and "EmptyRelation" in ran
-    assert ran.count("ShuffleQueryStage") <= 3
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(product_id)]" in plan
 
 
+def test_split_of_wide_baskets_builds_baskets_once(spark, data_dir):
+    items = B.order_items(Tables(spark, f"{data_dir}/sf0.001").order_products())
+    counts = P.co_purchase_counts(items, wide=8)
+    counts.collect()
+    ran = _plan(counts).split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in ran
+    basket_shuffles = ran.count("Exchange hashpartitioning(order_id") - ran.count("ReusedExchange")
+    assert basket_shuffles == 1
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, P.co_purchase_counts(items).collect()))
+
+
 def test_partition_placement(spark, data_dir):
     items = B.order_items(Tables(spark, f"{data_dir}/sf0.001").order_products())
     placed = B.partition_by_order(items, 8).withColumn("pid", F.spark_partition_id())
