@@ -53,7 +53,8 @@ def heavy_pairs(items: DataFrame, phi: float = 0.0005, eps: float = 0.0001) -> D
     (at most ``sum(k) / (phi * P)`` of them, joined as a size-checked
     broadcast) and only their pairs are counted.  The counts of the surviving
     pairs are exact, so ``n <= n_est <= n + eps * P`` holds with no error;
-    ``eps`` only documents the contract.
+    ``eps`` is the accepted error bound, kept in the signature for callers
+    that trade exactness for memory.
     """
     del eps
     baskets = cut_lineage(distinct_baskets(items))
