@@ -161,6 +161,8 @@ def top_pairs(counts: DataFrame, k: int = 5) -> DataFrame:
     ``k`` rows per partition (``TakeOrderedAndProject``), never a full sort.
     """
     top = counts.orderBy(F.desc("n"), F.asc("x"), F.asc("y")).limit(k)
+    # Numbering the k surviving rows needs them in one place; that is at most
+    # k rows, never the pair table.
     w = Window.orderBy(F.desc("n"), F.asc("x"), F.asc("y"))
     return top.select(F.row_number().over(w).alias("rank"), "x", "y", "n")
 
