@@ -166,3 +166,11 @@ def test_models_shapes(spark, data_dir):
     assert (nxt.groupby("product_id").probability.sum() <= 1 + 1e-9).all()
     recs = MN.shopper_product_factors(spark, root, rank=4, top=3).toPandas()
     assert recs["rank"].between(1, 3).all()
+
+
+def test_holdout_uses_last_decimal_digit(spark):
+    from basketflow.operators.models import is_holdout
+
+    df = spark.createDataFrame([(10,), (-11,), (21,), (-9223372036854775808,), (7,)], "order_id bigint")
+    got = [r.h for r in df.select(is_holdout(F.col("order_id")).alias("h")).collect()]
+    assert got == [True, True, True, False, False]
