@@ -164,6 +164,7 @@ def start_windowed_pair_counts(
     )
     deltas = basket_deltas(tagged, ["window_start", "order_id"], expiring=True)
     delta_log = AppendLog(spark, delta_root)
+    progress = WindowProgress.load(spark, delta_root, out_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         gained = pair_counts(
@@ -178,48 +179,85 @@ def start_windowed_pair_counts(
             "windows": sorted(w.isoformat() for w in stats["w"] or []),
         }
         delta_log.append(batch_id, gained, meta)
-        close_windows(spark, delta_root, out_root, lateness_hours)
+        progress.observe(meta)
+        progress.emit(spark, delta_root, out_root, lateness_hours)
 
     return _start(deltas, write, checkpoint, available_now)
 
 
+class WindowProgress:
+    """How far a windowed stream has read, which days it saw and which it emitted.
+
+    Loaded once from the logs' metadata when a query starts (so a restart
+    resumes where the last run stopped) and then kept up to date per batch,
+    so deciding which days closed costs no file reads.
+    """
+
+    def __init__(self, horizon, days: set[str], emitted: set[str]):
+        self.horizon = horizon
+        self.days = days
+        self.emitted = emitted
+
+    @classmethod
+    def load(cls, spark: SparkSession, delta_root: str, out_root: str) -> "WindowProgress":
+        import datetime as dt
+
+        metas = AppendLog(spark, delta_root).meta().values()
+        stamps = [dt.datetime.fromisoformat(m["max_loaded_at"]) for m in metas if m.get("max_loaded_at")]
+        days = {w for m in metas for w in m.get("windows", [])}
+        emitted = {w for m in AppendLog(spark, out_root).meta().values() for w in m.get("windows", [])}
+        return cls(max(stamps) if stamps else None, days, emitted)
+
+    def observe(self, meta: dict) -> None:
+        import datetime as dt
+
+        if meta.get("max_loaded_at"):
+            t = dt.datetime.fromisoformat(meta["max_loaded_at"])
+            self.horizon = t if self.horizon is None or _aware(t) > _aware(self.horizon) else self.horizon
+        self.days.update(meta.get("windows", []))
+
+    def ready(self, lateness_hours: int, flush: bool = False) -> list[str]:
+        import datetime as dt
+
+        span = dt.timedelta(hours=24 + lateness_hours)
+        return sorted(
+            d for d in self.days - self.emitted
+            if flush or (self.horizon is not None and _aware(dt.datetime.fromisoformat(d)) + span <= _aware(self.horizon))
+        )
+
+    def emit(
+        self, spark: SparkSession, delta_root: str, out_root: str, lateness_hours: int, flush: bool = False
+    ) -> None:
+        """Write the counts of every closed day not yet emitted (all days with ``flush``)."""
+        import datetime as dt
+
+        ready = self.ready(lateness_hours, flush)
+        if not ready:
+            return
+        stamps_ready = [dt.datetime.fromisoformat(d) for d in ready]
+        out = (
+            AppendLog(spark, delta_root).read(WINDOW_DELTA_SCHEMA)
+            .where(F.col("window_start").isin(stamps_ready))
+            .groupBy("window_start", "x", "y")
+            .agg(F.sum("n").cast("bigint").alias("n"))
+            .where(F.col("n") > 0)
+        )
+        out_log = AppendLog(spark, out_root)
+        committed = out_log.committed()
+        out_log.append((max(committed) + 1) if committed else 0, out, {"windows": ready})
+        self.emitted.update(ready)
+
+
 def close_windows(
     spark: SparkSession, delta_root: str, out_root: str, lateness_hours: int = 48, flush: bool = False,
 ) -> None:
     """Emit the counts of every day that has closed and was not emitted yet.
 
-    Which days exist and how far the stream has read come from the batch
-    metadata, so deciding costs no data scan; only the closing days' deltas
-    are read (pruned by the ``window_start`` filter).  With ``flush`` every
-    remaining day is closed (the source is complete).
+    With ``flush`` every remaining day is closed (the source is complete).
+    Only the closing days' deltas are read (pruned by the ``window_start``
+    filter).
     """
-    import datetime as dt
-
-    delta_log = AppendLog(spark, delta_root)
-    out_log = AppendLog(spark, out_root)
-    metas = delta_log.meta().values()
-    stamps = [m["max_loaded_at"] for m in metas if m.get("max_loaded_at")]
-    days = {w for m in metas for w in m.get("windows", [])}
-    emitted = {w for m in out_log.meta().values() for w in m.get("windows", [])}
-    horizon = max(dt.datetime.fromisoformat(s) for s in stamps) if stamps else None
-    span = dt.timedelta(hours=24 + lateness_hours)
-    ready = sorted(
-        d for d in days - emitted
-        if flush or (horizon is not None and _aware(dt.datetime.fromisoformat(d)) + span <= _aware(horizon))
-    )
-    if not ready:
-        return
-    stamps_ready = [dt.datetime.fromisoformat(d) for d in ready]
-    out = (
-        delta_log.read(WINDOW_DELTA_SCHEMA)
-        .where(F.col("window_start").isin(stamps_ready))
-        .groupBy("window_start", "x", "y")
-        .agg(F.sum("n").cast("bigint").alias("n"))
-        .where(F.col("n") > 0)
-    )
-    committed = out_log.committed()
-    next_id = (max(committed) + 1) if committed else 0
-    out_log.append(next_id, out, {"windows": ready})
+    WindowProgress.load(spark, delta_root, out_root).emit(spark, delta_root, out_root, lateness_hours, flush)
 
 
 def _aware(t):
