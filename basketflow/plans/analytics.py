@@ -440,12 +440,12 @@ def pair_count_change(spark: SparkSession, root: str, split: str = "2026-07-01T0
     keyed = with_order_context(baskets, t.order_headers(), ["placed_at"])
     cut = F.to_timestamp(F.lit(split.replace("Z", "+00:00")))
     tagged = keyed.select("order_id", "products", (F.col("placed_at") >= cut).alias("after"))
-    counts = P.pair_counts(P.basket_pairs(tagged, keep=["after"], clean=False), by=["after"])
+    pairs = P.basket_pairs(tagged, keep=["after"], clean=False)
     return (
-        counts.groupBy("x", "y")
+        pairs.groupBy("x", "y")
         .agg(
-            F.sum(F.when(~F.col("after"), F.col("n")).otherwise(0)).cast("bigint").alias("n_before"),
-            F.sum(F.when(F.col("after"), F.col("n")).otherwise(0)).cast("bigint").alias("n_after"),
+            F.sum((~F.col("after")).cast("bigint")).alias("n_before"),
+            F.sum(F.col("after").cast("bigint")).alias("n_after"),
         )
         .withColumn("change", F.col("n_after") - F.col("n_before"))
     )
