@@ -26,46 +26,52 @@ def undirected_edges(counts: DataFrame, min_count: int = 1) -> DataFrame:
     return kept.select(F.explode(both).alias("e"), F.col("n").alias("w")).select("e.src", "e.dst", "w")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """``product_id, component_id, component_size``; the id is the smallest member.
-
-    Each round takes the smallest label among a vertex and its neighbours,
-    then jumps each label to its own label (pointer jumping), which shortens
-    long chains geometrically.  It stops when no label changes.
+def component_labels(links: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """``node, component``: the smallest node reachable from each node that has a link.
+
+    Links are undirected; repeats, self-links and links with a null end do not
+    matter.  Alternates two steps until nothing changes: every node hands its
+    larger neighbours to its smallest one, then its smaller neighbours.  Chains
+    shorten geometrically, so a path of thousands of nodes takes about a dozen
+    rounds, and every round keeps at most as many links as there were.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = cut_lineage(edges.select("src", "dst"))
-    labels = cut_lineage(e.select(F.col("src").alias("v")).distinct().select("v", F.col("v").alias("label")))
-    small = labels.count() <= MAX_BROADCAST_ROWS
-
-    def lookup(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_iterations):
-        lk = lookup(labels)
-        nbr = e.join(lk.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst").groupBy("src").agg(
-            F.min("nl").alias("m")
-        )
-        step = labels.join(nbr.withColumnRenamed("src", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        step = cut_lineage(step)
-        sl = lookup(step)
-        jumped = step.join(
-            sl.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    edges = cut_lineage(
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
+        .distinct()
+    )
+    seen = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == seen:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("product_id"),
-        F.col("label").alias("component_id"),
+        seen = state
+        both = edges.select(
+            F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")
+        ).select("e.u", "e.v")
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = cut_lineage(large)
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (
+            large.join(smallest, "u")
+            .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v")
+            .where("u != v")
+            .distinct()
+        )
+        edges = cut_lineage(small)
+    members = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return members.union(edges.select("v", "v").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``product_id, component_id, component_size``; the id is the smallest member."""
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("product_id"),
+        F.col("component").alias("component_id"),
         F.col("component_size").cast("bigint").alias("component_size"),
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster deployment is expected to carry; applied by the
 # command-line entry points, never forced on a caller's session.
@@ -27,52 +29,36 @@ def build_session(app_name: str, conf: dict[str, str] | None = None) -> SparkSes
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there, so a lost executor does not force
-    recomputation from the first iteration.  On a cluster the folder must be
-    on storage every executor can reach, so it is read from the session and a
-    missing setting is an error.  Only a single-machine (``local``) session
-    without the setting gets a new temporary folder, since there every
-    executor shares the machine's disk.
+    Every executor must be able to reach it, so a lost executor never takes
+    intermediate rows with it.  Where the setting is missing, a folder in the
+    session's warehouse is used, as the warehouse is shared as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-            "spark.checkpoint.dir", None
-        )
-        if conf_dir is None:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-                )
-            import tempfile
-
-            conf_dir = tempfile.mkdtemp(prefix="basketflow-checkpoints-")
-        sc.setCheckpointDir(conf_dir)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
+        sc.setCheckpointDir(folder)
         root = sc.getCheckpointDir()
     return root
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared checkpoint folder for one run's outputs."""
-    import uuid
-
     return f"{checkpoint_root(spark).rstrip('/')}/basketflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return the written table.
 
-    The rows are persisted while the checkpoint is written, so the plan runs
-    once (a reliable checkpoint otherwise recomputes it for the write).  A
-    lost executor then rereads checkpoint files instead of replaying the plan.
+    Later steps read the table instead of replaying the plan, a lost executor
+    only rereads files, and the planner knows the table's real size when it
+    chooses between a broadcast and a shuffle join.
     """
-    from pyspark import StorageLevel
-
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "table")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
