@@ -125,6 +125,8 @@ def pagerank(
         ranks = new.select("v", "r")
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     return ranks.select(F.col("v").alias("product_id"), F.col("r").alias("rank_score"))
 
 

@@ -18,7 +18,7 @@ HEADER_COLUMNS = ["version", "status", "shopper_id", "store_id", "placed_at", "u
 
 def normalise_status(status: Column) -> Column:
     """Trim and lower-case a status; the spelling ``canceled`` reads ``cancelled``."""
-    s = F.lower(F.trim(status))
+    s = F.lower(F.btrim(status, F.lit(" \t\n\x0b\x0c\r")))
     return F.when(s == "canceled", F.lit("cancelled")).otherwise(s)
 
 

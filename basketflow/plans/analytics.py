@@ -19,7 +19,6 @@ from basketflow.operators import scoring as S
 from basketflow.operators.formatting import format_counts as _format_counts
 from basketflow.operators.formatting import format_top as _format_top
 from basketflow.operators.headers import current_headers, with_order_context
-from basketflow.session import cut_lineage
 from basketflow.sources.tables import Tables
 
 # Shared SQL prefix: non-null lines, distinct (order, product), pair
@@ -211,7 +210,7 @@ GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2
 
 def triple_counts(spark: SparkSession, root: str, min_count: int = 2) -> DataFrame:
     """Orders per product triple, for triples held by at least ``min_count`` orders."""
-    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
+    baskets = B.distinct_baskets(_items(spark, root))
     return P.triple_counts(baskets, P.pair_counts(P.basket_pairs(baskets, clean=False)), min_count)
 
 
@@ -285,7 +284,7 @@ FROM d JOIN c ca ON ca.product_id = d.a JOIN c cb ON cb.product_id = d.b, tot
 
 def pair_rules(spark: SparkSession, root: str, min_count: int = 1) -> DataFrame:
     """Both directions of each co-purchased pair with support, confidence and lift."""
-    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
+    baskets = B.distinct_baskets(_items(spark, root))
     return S.pair_rules(baskets, P.pair_counts(P.basket_pairs(baskets, clean=False)), min_count)
 
 
@@ -298,7 +297,7 @@ FROM counts JOIN c cx ON cx.product_id = x JOIN c cy ON cy.product_id = y
 
 def pair_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard and cosine similarity of co-purchased pairs by their order sets."""
-    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
+    baskets = B.distinct_baskets(_items(spark, root))
     return S.pair_similarity(baskets, P.pair_counts(P.basket_pairs(baskets, clean=False)))
 
 
@@ -318,7 +317,7 @@ SELECT order_id, CAST(rank AS INTEGER) AS rank, q AS product_id, CAST(score AS B
 
 def basket_recommendations(spark: SparkSession, root: str, partners: int = 10, per_order: int = 3) -> DataFrame:
     """Per order, the products most often bought with what it already holds."""
-    baskets = cut_lineage(B.distinct_baskets(_items(spark, root)))
+    baskets = B.distinct_baskets(_items(spark, root))
     counts = P.pair_counts(P.basket_pairs(baskets, clean=False))
     return S.basket_recommendations(baskets, counts, partners, per_order)
 

@@ -52,10 +52,13 @@ class FileSystem:
         ]
 
     def write_text(self, path: str, text: str) -> None:
-        fs, p = self._fs(path)
-        out = fs.create(p, False)
+        """Write a new file, which is seen under its name only once it is complete."""
+        fs, p = self._fs(f"{path}.writing")
+        out = fs.create(p, True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
+        if self.exists(path) or not self.rename(f"{path}.writing", path):
+            raise FileExistsError(path)
 
     def read_text(self, path: str) -> str:
         fs, p = self._fs(path)

@@ -56,9 +56,13 @@ def co_purchase_table(spark: SparkSession, root: str, table_root: str | None = N
 
 
 def ingest_order_products(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
-    """Schema-checked, deduplicated order lines with a product, published as a table."""
+    """Deduplicated order lines with a product, published as a table.
+
+    Fails if the feed's columns or types differ from the declared schema in any
+    way, extra columns included.
+    """
     out = _root(spark, table_root, "order-products-clean")
-    M.ingest_order_products(Tables(spark, root).read("order_products"), out)
+    M.ingest_order_products(Tables(spark, root).read("order_products", exact=True), out)
     return SnapshotTable(spark, out).read()
 
 

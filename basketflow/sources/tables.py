@@ -56,11 +56,12 @@ _SCHEMAS = {
 }
 
 
-def check_schema(df: DataFrame, expected: StructType) -> DataFrame:
+def check_schema(df: DataFrame, expected: StructType, exact: bool = False) -> DataFrame:
     """Fail unless ``df`` has every expected column with the expected type.
 
-    Extra columns are dropped; a missing column or a different type raises
-    ``ValueError`` before any data is read.
+    Extra columns are dropped, or fail as well if the schema must be ``exact``.
+    A missing column or a different type raises ``ValueError`` before any data
+    is read.
     """
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -72,6 +73,8 @@ def check_schema(df: DataFrame, expected: StructType) -> DataFrame:
                 f"column {field.name} is {actual[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    if exact:
+        problems += [f"unexpected column {name}" for name in actual if name not in expected.fieldNames()]
     if problems:
         raise ValueError("schema mismatch: " + "; ".join(problems))
     return df.select(*[f.name for f in expected.fields])
@@ -87,10 +90,10 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, exact: bool = False) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
         schema = _SCHEMAS.get(name)
-        return check_schema(df, schema) if schema is not None else df
+        return check_schema(df, schema, exact) if schema is not None else df
 
     def order_products(self) -> DataFrame:
         return self.read("order_products")

@@ -14,6 +14,7 @@ from conftest import items_df, rows
 
 from basketflow.operators import graph as G
 from basketflow.operators import itemsets as I
+from basketflow.operators import models as ML
 from basketflow.operators import sketches as SK
 from basketflow.plans import mining as MN
 
@@ -75,6 +76,28 @@ def test_components(spark):
     ]
 
 
+def test_components_of_a_long_chain(spark):
+    chain = list(range(2000))
+    random.Random(4).shuffle(chain)
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "src bigint, dst bigint")
+    sizes = G.connected_components(links).select("component_id", "component_size").distinct()
+    assert rows(sizes, "component_id", "component_size") == [(0, 2000)]
+
+
+def test_every_product_has_a_vector(spark):
+    lines = spark.createDataFrame(
+        [(o, 100 + o % 7, 1, None) for o in range(40)] + [(1, 999, 2, 1)],
+        "order_id bigint, product_id bigint, add_to_cart_order int, reordered int",
+    )
+    assert {r.product_id for r in ML.product_embeddings(lines, dim=4).collect()} == {*range(100, 107), 999}
+
+
+def test_dense_ids_number_large_values(spark):
+    values = [i * 10**15 for i in range(50)]
+    ids = ML.dense_ids(spark.createDataFrame([(v,) for v in values * 2], "v bigint"), "v", "i").collect()
+    assert {r.v for r in ids} == set(values) and sorted(r.i for r in ids) == list(range(50))
+
+
 def test_pagerank_fixed_point(spark):
     rnd = random.Random(1)
     pairs = {(x, y): rnd.randint(1, 5) for x in range(12) for y in range(x + 1, 12) if rnd.random() < 0.3}
@@ -144,9 +167,10 @@ def test_reorder_classifier_auc(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     scored = MN.reorder_classifier(spark, root)
     lines = spark.read.parquet(f"{root}/order_products.parquet").where(
-        "product_id IS NOT NULL AND reordered IS NOT NULL AND pmod(order_id, 10) <= 1"
+        "product_id IS NOT NULL AND pmod(order_id, 10) <= 1"
     )
     assert scored.count() == lines.count()
+    lines = lines.where("reordered IS NOT NULL")
     labelled = (
         scored.groupBy("order_id", "product_id").agg(F.first("score").alias("score"))
         .join(lines.select("order_id", "product_id", F.col("reordered").cast("double").alias("label")), ["order_id", "product_id"])

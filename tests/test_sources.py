@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from basketflow.sources.tables import ORDER_PRODUCTS_SCHEMA, check_schema
@@ -24,6 +25,12 @@ def test_scan_lines_keeps_content(spark, scratch):
     assert got == sorted(['"a", b ', "order_id,product_id", "", "x\ry", "1,2", "3,4", "3,4"])
 
 
+def test_exact_schema_refuses_further_columns(spark):
+    more = spark.createDataFrame([], ORDER_PRODUCTS_SCHEMA).withColumn("coupon", F.lit(1))
+    with pytest.raises(ValueError, match="unexpected column coupon"):
+        check_schema(more, ORDER_PRODUCTS_SCHEMA, exact=True)
+
+
 def test_check_schema(spark):
     wider = StructType([*ORDER_PRODUCTS_SCHEMA.fields, StructField("extra", StringType())])
     ok = spark.createDataFrame([], wider)
