@@ -32,8 +32,8 @@ CONTEXT = 5
 MIN_SHARE = 4e-6
 # What a kept context must save over its suffix, in nats over the whole corpus.
 DIVERGENCE = 10.0
-# Weight of the suffix's distribution, in letters seen.
-PRIOR = 4.0
+# Weight of the suffix's distribution, for each different letter seen after a context.
+PRIOR = 2.0
 # Words that make up this share of all words are looked up in the tasks, at most two million.
 COMMON_SHARE = 5e-7
 ALPHABET = 256
@@ -82,10 +82,11 @@ class SuffixTree:
                 total = counts.sum()
                 saved = (counts * np.log(counts / total / suffix[letters])).sum()
                 if length == 0 or saved >= DIVERGENCE:
-                    chance = suffix * PRIOR / (total + PRIOR)
-                    chance[letters] += counts / (total + PRIOR)
+                    prior = PRIOR * len(letters)
+                    chance = suffix * prior / (total + prior)
+                    chance[letters] += counts / (total + prior)
                     chances[length, row.context] = chance
-                    kept.append((row.context, np.log10(PRIOR / (total + PRIOR)), letters, np.log10(chance[letters])))
+                    kept.append((row.context, np.log10(prior / (total + prior)), letters, np.log10(chance[letters])))
             states = np.array([c for c, *_ in kept], dtype=np.uint64)
             back_off = np.array([b for _, b, *_ in kept])
             seen = [np.uint64(c << 8) | x.astype(np.uint64) for c, _, x, _ in kept]

@@ -136,7 +136,7 @@ def test_likelihood_of_tokens_and_texts(spark, rows):
 
 
 def test_suffix_tree_beats_single_words_on_held_out_texts(spark, data_dir):
-    found = language_model.document_likelihood(spark, os.path.join(data_dir, "sf0.01")).where("held_out")
+    found = language_model.document_likelihood(spark, os.path.join(data_dir, "sf0.1")).where("held_out")
     total = found.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
     assert total.score > total.base
 
