@@ -1,9 +1,9 @@
 """The co-purchase graph: components, PageRank and communities.
 
 Vertices are products, edges co-purchased pairs.  Per-vertex tables (labels,
-ranks) are bounded by the catalogue and joined to the edge table as
-size-checked broadcasts, so the edge table is read in place every iteration
-and only per-vertex partial sums are shuffled.  Each iteration's vertex table
+ranks) are bounded by the catalogue.  Where they are small enough to broadcast,
+the edge table is read in place every iteration and only per-vertex partial
+sums are shuffled.  Each iteration's vertex table
 is checkpointed to the shared checkpoint folder to cut the lineage.
 """
 
@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.joins import MAX_BROADCAST_ROWS
 from basketflow.session import checkpoint_root, cut_lineage
 
+# Ranks that may go to every executor: 16 bytes each, so 32 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def undirected_edges(counts: DataFrame, min_count: int = 1) -> DataFrame:
     """``src, dst, w``: both directions of every pair with ``n >= min_count``."""
@@ -143,11 +145,9 @@ def label_propagation(edges: DataFrame, max_iterations: int = 20) -> DataFrame:
     checkpoint_root(spark)
     e = cut_lineage(edges.select("src", "dst", "w"))
     labels = cut_lineage(e.select(F.col("src").alias("v")).distinct().select("v", F.col("v").alias("label")))
-    small = labels.count() <= MAX_BROADCAST_ROWS
     for _ in range(max_iterations):
-        lk = F.broadcast(labels) if small else labels
         votes = (
-            e.join(lk.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
+            e.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
             .groupBy("src", "nl")
             .agg(F.sum("w").alias("score"))
         )

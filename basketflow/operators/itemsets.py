@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.baskets import basket_product_counts, distinct_baskets
-from basketflow.operators.joins import sized_lookup
 from basketflow.session import checkpoint_root, cut_lineage
 
 
@@ -28,7 +27,7 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01, max_size: int
     n_orders = baskets.count()
     bar = min_support * n_orders
     singles = cut_lineage(basket_product_counts(baskets).where(F.col("n_orders") >= F.lit(bar)))
-    frequent_ids = sized_lookup(singles.select("product_id"), persist=False)
+    frequent_ids = singles.select("product_id")
     levels = [
         singles.select(
             F.array(F.col("product_id")).alias("items"),
@@ -56,7 +55,7 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.01, max_size: int
         if counts.limit(1).count() == 0:
             break
         levels.append(counts.select("items", F.lit(size).alias("size"), "n"))
-        occ = cut_lineage(nxt.join(sized_lookup(counts.select("items"), persist=False), "items", "left_semi"))
+        occ = cut_lineage(nxt.join(counts.select("items"), "items", "left_semi"))
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
@@ -70,7 +69,7 @@ def association_rules(itemsets: DataFrame, n_orders: int, min_confidence: float
     antecedent ``A = U - {c}`` is frequent too, so its count is a lookup in
     the (small, size-checked) itemset table.
     """
-    table = sized_lookup(itemsets.select("items", "n"))
+    table = cut_lineage(itemsets.select("items", "n"))
     big = itemsets.where(F.col("size") >= 2).select(F.col("items").alias("u"), F.col("n").alias("nu"))
     split = big.select("u", "nu", F.explode("u").alias("consequent")).select(
         F.array_remove("u", F.col("consequent")).alias("antecedent"), "consequent", "nu"

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.baskets import dedupe_basket, distinct_baskets
-from basketflow.operators.joins import MAX_BROADCAST_ROWS
 from basketflow.session import cut_lineage
 
 
@@ -192,23 +191,17 @@ def triple_counts(baskets: DataFrame, pair_table: DataFrame, min_count: int = 2)
     keep ``z`` only when ``(x, z)`` and ``(y, z)`` are frequent too; only the
     surviving candidates are counted.
 
-    When the frequent-pair table passes the broadcast size check, every filter
-    is a broadcast semi-join and the basket array travels with its rows, so
-    the only shuffle is the final count.  Otherwise the filters are shuffle
-    semi-joins and the occurrences are joined back to their basket by order.
+    Filters are joins with the written table of frequent pairs, whose size the
+    planner knows.  Only the pairs that pass get their basket back.
     """
     frequent = cut_lineage(frequent_pairs(pair_table, min_count).select("x", "y"))
-    small = frequent.count() <= MAX_BROADCAST_ROWS
-    lookup = F.broadcast(frequent) if small else frequent
     b = baskets.select("order_id", dedupe_basket("products").alias("_p")).where(F.size("_p") >= 3)
-    occ = basket_pairs_with_position(b, carry_basket=small).join(lookup, ["x", "y"], "left_semi")
-    if not small:
-        occ = occ.join(b, "order_id")
+    occ = basket_pairs_with_position(b).join(frequent, ["x", "y"], "left_semi").join(b, "order_id")
     extended = occ.select(
         "x", "y", F.explode(F.slice("_p", F.col("_j") + 2, F.size("_p"))).alias("z")
     )
-    xz = lookup.select(F.col("x"), F.col("y").alias("z"))
-    yz = lookup.select(F.col("x").alias("y"), F.col("y").alias("z"))
+    xz = frequent.select(F.col("x"), F.col("y").alias("z"))
+    yz = frequent.select(F.col("x").alias("y"), F.col("y").alias("z"))
     candidates = extended.join(yz, ["y", "z"], "left_semi").join(xz, ["x", "z"], "left_semi")
     return (
         candidates.groupBy("x", "y", "z")
@@ -217,8 +210,8 @@ def triple_counts(baskets: DataFrame, pair_table: DataFrame, min_count: int = 2)
     )
 
 
-def basket_pairs_with_position(b: DataFrame, carry_basket: bool = False) -> DataFrame:
-    """``order_id, x, y, _j`` (and ``_p`` if carried) for baskets ``_p``.
+def basket_pairs_with_position(b: DataFrame) -> DataFrame:
+    """``order_id, x, y, _j`` for baskets ``_p``.
 
     ``_j`` is the 0-based index of ``y`` in the basket.
     """
@@ -230,5 +223,4 @@ def basket_pairs_with_position(b: DataFrame, carry_basket: bool = False) -> Data
         "_i",
         F.posexplode(F.slice("_p", F.col("_i") + 2, F.size("_p"))).alias("_o", "y"),
     )
-    cols = ["order_id", "x", "y", (F.col("_i") + F.col("_o") + 1).alias("_j")]
-    return second.select(*cols, "_p") if carry_basket else second.select(*cols)
+    return second.select("order_id", "x", "y", (F.col("_i") + F.col("_o") + 1).alias("_j"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from basketflow.functions.ids import drop_trailing_cr
 from basketflow.functions.names import name_key
 from basketflow.functions.time import utc_date
-from basketflow.operators.joins import sized_lookup
 from basketflow.operators.parsing import check_lines
 
 
@@ -39,7 +38,7 @@ def line_quality_summary(raw: DataFrame) -> DataFrame:
 
 def unknown_product_lines(order_products: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose product id is absent from the catalogue, per product id."""
-    catalogue = sized_lookup(products.select("product_id").distinct(), persist=False)
+    catalogue = products.select("product_id").distinct()
     unknown = order_products.where(F.col("product_id").isNotNull()).join(
         catalogue, "product_id", "left_anti"
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.baskets import basket_product_counts, basket_sizes, distinct_baskets
-from basketflow.operators.joins import sized_lookup
 from basketflow.operators.pairs import basket_pairs, pair_counts
 from basketflow.session import cut_lineage
 
@@ -50,8 +49,7 @@ def heavy_pairs(items: DataFrame, phi: float = 0.0005, eps: float = 0.0001) -> D
 
     A pair can reach ``phi * P`` only if both its products are in at least
     that many orders, so baskets are first cut down to those heavy products
-    (at most ``sum(k) / (phi * P)`` of them, joined as a size-checked
-    broadcast) and only their pairs are counted.  The counts of the surviving
+    (at most ``sum(k) / (phi * P)`` of them) and only their pairs are counted.  The counts of the surviving
     pairs are exact, so ``n <= n_est <= n + eps * P`` holds with no error;
     ``eps`` is the accepted error bound, kept in the signature for callers
     that trade exactness for memory.
@@ -61,7 +59,7 @@ def heavy_pairs(items: DataFrame, phi: float = 0.0005, eps: float = 0.0001) -> D
     k = F.size("products")
     total = baskets.agg(F.sum(k * (k - 1) / 2).alias("p")).collect()[0]["p"] or 0
     bar = phi * float(total)
-    heavy = sized_lookup(basket_product_counts(baskets).where(F.col("n_orders") >= F.lit(bar)).select("product_id"))
+    heavy = cut_lineage(basket_product_counts(baskets).where(F.col("n_orders") >= F.lit(bar)).select("product_id"))
     kept = baskets.select("order_id", F.explode("products").alias("product_id")).join(heavy, "product_id", "left_semi")
     counts = pair_counts(basket_pairs(distinct_baskets(kept), clean=False))
     return counts.where(F.col("n") >= F.lit(bar)).select("x", "y", F.col("n").alias("n_est"))
@@ -103,17 +101,16 @@ def minhash_similar_products(
     num_hashes: int = 255,
     rows_per_band: int = 3,
     min_orders: int = 5,
-    margin: float = 0.1,
 ) -> DataFrame:
     """``x, y, jaccard_est`` for product pairs whose order sets overlap strongly.
 
     Locality-sensitive banding: a pair becomes a candidate when all
     ``rows_per_band`` values of some band agree (with 85 bands of 3, a pair at
-    Jaccard 0.5 is missed with probability about 1e-5).  Candidates are scored
-    by the share of equal signature values and kept above
-    ``threshold - margin``.  No pair of products is compared unless it shares
-    a band bucket.
+    Jaccard 0.5 is missed with probability about 1e-5).  Candidates are few, and
+    are scored by the orders they share, so reported values are exact.  No pair
+    of products is compared unless it shares a band bucket.
     """
+    lines = items.select("order_id", "product_id").distinct()
     sigs = cut_lineage(minhash_signatures(items, num_hashes, min_orders))
     bands = num_hashes // rows_per_band
     band_keys = F.array(
@@ -126,16 +123,18 @@ def minhash_similar_products(
     left = buckets.select("band", "key", F.col("product_id").alias("x"))
     right = buckets.select("band", "key", F.col("product_id").alias("y"))
     candidates = left.join(right, ["band", "key"]).where(F.col("x") < F.col("y")).select("x", "y").distinct()
-    lookup = sized_lookup(sigs, persist=False)
-    sx = lookup.select(F.col("product_id").alias("x"), F.col("sig").alias("sx"))
-    sy = lookup.select(F.col("product_id").alias("y"), F.col("sig").alias("sy"))
-    equal = F.aggregate(
-        F.zip_with("sx", "sy", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
-    )
-    scored = candidates.join(sx, "x").join(sy, "y").select(
-        "x", "y", (equal / F.lit(float(num_hashes))).alias("jaccard_est")
+    candidates = cut_lineage(candidates)
+    wanted = candidates.select(F.explode(F.array("x", "y")).alias("product_id")).distinct()
+    held = lines.join(wanted, "product_id", "left_semi")
+    sizes = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("size"))
+    of_x = held.select(F.col("product_id").alias("x"), "order_id")
+    of_y = held.select(F.col("product_id").alias("y"), "order_id")
+    both = candidates.join(of_x, "x").join(of_y, ["y", "order_id"]).groupBy("x", "y").agg(F.count(F.lit(1)).alias("both"))
+    scored = both.join(sizes.select(F.col("product_id").alias("x"), F.col("size").alias("x_size")), "x").join(
+        sizes.select(F.col("product_id").alias("y"), F.col("size").alias("y_size")), "y"
     )
-    return scored.where(F.col("jaccard_est") >= F.lit(threshold - margin))
+    jaccard = F.col("both") / (F.col("x_size") + F.col("y_size") - F.col("both"))
+    return scored.select("x", "y", jaccard.alias("jaccard_est")).where(F.col("jaccard_est") >= threshold)
 
 
 def sample_orders(items: DataFrame, fraction: float, seed: int = 17) -> DataFrame:

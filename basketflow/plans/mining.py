@@ -17,7 +17,6 @@ from basketflow.operators import itemsets as I
 from basketflow.operators import models as ML
 from basketflow.operators import sketches as SK
 from basketflow.operators.baskets import basket_product_counts, distinct_baskets, order_items
-from basketflow.operators.joins import sized_lookup
 from basketflow.operators.pairs import basket_pairs, co_purchase_counts, pair_counts
 from basketflow.session import cut_lineage
 from basketflow.sources.tables import Tables
@@ -66,7 +65,7 @@ def product_communities(
     baskets = cut_lineage(distinct_baskets(_items(spark, root)))
     n_orders = baskets.count()
     counts = pair_counts(basket_pairs(baskets, clean=False)).where(F.col("n") >= F.lit(min_count))
-    c = sized_lookup(basket_product_counts(baskets))
+    c = cut_lineage(basket_product_counts(baskets))
     scored = counts.join(c.select(F.col("product_id").alias("x"), F.col("n_orders").alias("cx")), "x").join(
         c.select(F.col("product_id").alias("y"), F.col("n_orders").alias("cy")), "y"
     )

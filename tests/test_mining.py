@@ -155,12 +155,17 @@ def test_sketches(spark):
 
 def test_minhash_finds_planted_pairs(spark):
     rnd = random.Random(4)
-    data = [(o, rnd.randrange(100, 300)) for o in range(3000)]
-    # Made-up planted products: 1 and 2 share 40 of 44 orders, 3 is unrelated.
-    data += [(o, 1) for o in range(0, 42)] + [(o, 2) for o in range(2, 44)] + [(o, 3) for o in range(500, 540)]
-    got = {(r.x, r.y): r.jaccard_est for r in SK.minhash_similar_products(items_df(spark, data), 0.5).collect()}
-    assert (1, 2) in got and abs(got[(1, 2)] - 40 / 44) <= 0.1
-    assert all(1 in k or 2 in k for k in got) and (1, 3) not in got
+    # Made-up products in pairs, whose order sets overlap from hardly to almost wholly.
+    held = {}
+    for pair in range(150):
+        start, shift = rnd.randrange(100_000), rnd.randint(1, 30)
+        held[2 * pair], held[2 * pair + 1] = set(range(start, start + 40)), set(range(start + shift, start + 40 + shift))
+    real = {(x, y): len(held[x] & held[y]) / len(held[x] | held[y]) for x in held for y in held if x < y and held[x] & held[y]}
+    items = items_df(spark, [(o, p) for p, orders in held.items() for o in orders for _ in range(1 + o % 2)])
+    got = {(r.x, r.y): r.jaccard_est for r in SK.minhash_similar_products(items, 0.5).collect()}
+    assert all(abs(real[k] - j) < 1e-12 for k, j in got.items())
+    near = {k for k, j in real.items() if j >= 0.5}
+    assert len(near) > 50 and set(got) <= near and len(got) >= 0.95 * len(near)
 
 
 def test_reorder_classifier_auc(spark, data_dir):
