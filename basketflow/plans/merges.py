@@ -1,8 +1,12 @@
 """Table-producing jobs: clean ingest, pair count tables and incremental merges.
 
 Tables are :class:`~basketflow.plans.storage.SnapshotTable` folders, so every
-write replaces the previous result only once it is complete.  Merges are
-idempotent by construction: applying the same batch again changes nothing.
+write replaces the previous result only once it is complete.
+
+Merged tables hold one row for each order and are cut into parts by ranges of
+order ids.  As ids grow over time, a batch meets few parts: only those are read,
+and only those in which an order changes are written again.  Applying the same
+batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +20,11 @@ from basketflow.operators.pairs import basket_pairs, co_purchase_counts, pair_co
 from basketflow.plans.storage import SnapshotTable
 from basketflow.sources.tables import ORDER_PRODUCTS_SCHEMA, check_schema
 
+# Order ids in one part of a merged table; a part is written as one file.
+PART_IDS = 1_000_000
+# Batches of gained pair counts that are kept side by side before they are summed.
+COUNT_BATCHES = 16
+
 
 def write_pair_count_table(items: DataFrame, table_root: str) -> str:
     """Compute pair counts of ``(order_id, product_id)`` lines and publish them as a table."""
@@ -35,40 +44,87 @@ def ingest_order_products(lines: DataFrame, table_root: str) -> str:
     return SnapshotTable(lines.sparkSession, table_root).write(clean)
 
 
-# --- current headers ---------------------------------------------------------
+# --- parts of a table by order id ------------------------------------------------
+
+def _with_part(rows: DataFrame, part_ids: int) -> DataFrame:
+    return rows.withColumn("part", F.expr(f"cast(order_id div {int(part_ids)} as string)"))
+
+
+def _parts(rows: DataFrame, part_ids: int) -> set[str]:
+    return {r.part for r in _with_part(rows.select("order_id"), part_ids).select("part").distinct().toLocalIterator()}
+
+
+def _changed_parts(table: SnapshotTable, name: str, rows: DataFrame, part_ids: int) -> DataFrame:
+    """The parts that hold orders of ``rows``, with ``rows`` in place of what they held of those orders."""
+    known = table.read_parts(name, rows.schema, _parts(rows, part_ids))
+    kept = known.join(rows.select("order_id"), "order_id", "left_anti")
+    return _with_part(kept.unionByName(rows), part_ids).repartition("part")
+
+
+def _publish(table: SnapshotTable, name: str, rows: DataFrame, part_ids: int) -> str:
+    """Put ``rows`` into the table; without rows its newest version stays."""
+    rows = rows.persist()
+    try:
+        cur = table.latest()
+        if cur is not None and rows.isEmpty():
+            return cur[1]
+        return table.write_parts({name: _changed_parts(table, name, rows, part_ids)}, {"part_ids": part_ids})
+    finally:
+        rows.unpersist()
 
-def _latest_headers(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("order_id").agg(F.max(F.struct(*[F.col(c) for c in HEADER_COLUMNS])).alias("_h"))
-    return latest.select("order_id", *[F.col(f"_h.{c}").alias(c) for c in HEADER_COLUMNS])
 
+def _part_ids(table: SnapshotTable, part_ids: int) -> int:
+    """The range width a table was begun with, else the given one."""
+    return table.meta().get("part_ids", part_ids)
 
-def merge_order_headers(batch: DataFrame, table_root: str) -> str:
+
+# --- current headers ---------------------------------------------------------
+
+def merge_order_headers(batch: DataFrame, table_root: str, part_ids: int = PART_IDS) -> str:
     """Upsert a batch of header versions into the current-header table.
 
-    The current table and the batch are stacked and the highest version of
-    each order kept; ``max`` is commutative and idempotent, so batch order and
-    repeated batches do not change the result.
+    Of each order the highest version stays, so the order of batches and
+    repeated batches do not change the result.  Rows without an order are
+    ignored.  ``part_ids`` applies to a new table.
     """
     table = SnapshotTable(batch.sparkSession, table_root)
-    incoming = batch.select(
-        "order_id", "version", normalise_status(F.col("status")).alias("status"),
-        "shopper_id", "store_id", "placed_at", "updated_at",
+    part_ids = _part_ids(table, part_ids)
+    header = F.struct(*[F.col(c) for c in HEADER_COLUMNS])
+    rows = batch.where(F.col("order_id").isNotNull()).withColumn("status", normalise_status(F.col("status")))
+    incoming = rows.groupBy("order_id").agg(F.max(header).alias("header")).persist()
+    columns = ["order_id", *[F.col(f"header.{c}").alias(c) for c in HEADER_COLUMNS]]
+    known = table.read_parts("headers", incoming.select(*columns).schema, _parts(incoming, part_ids))
+    newer = incoming.join(known.select("order_id", header.alias("known")), "order_id", "left").where(
+        F.col("known").isNull() | (F.col("header") > F.col("known"))
     )
-    merged = incoming if table.latest() is None else table.read().unionByName(incoming)
-    return table.write(_latest_headers(merged))
+    path = _publish(table, "headers", newer.select(*columns), part_ids)
+    incoming.unpersist()
+    return path
 
 
 # --- baskets -------------------------------------------------------------------
 
-def merge_baskets(batch_items: DataFrame, table_root: str) -> str:
-    """Upsert the distinct products of a batch of lines into the basket table."""
+def merge_baskets(batch_items: DataFrame, table_root: str, part_ids: int = PART_IDS) -> str:
+    """Upsert the distinct products of a batch of lines into the basket table.
+
+    ``part_ids`` applies to a new table.
+    """
     table = SnapshotTable(batch_items.sparkSession, table_root)
-    incoming = distinct_baskets(order_items(batch_items))
-    stacked = incoming if table.latest() is None else table.read().unionByName(incoming)
-    merged = stacked.groupBy("order_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("products")))).alias("products")
-    )
-    return table.write(merged)
+    part_ids = _part_ids(table, part_ids)
+    incoming = distinct_baskets(order_items(batch_items)).persist()
+    path = _publish(table, "baskets", _grown(_new_products(table, incoming, part_ids)), part_ids)
+    incoming.unpersist()
+    return path
+
+
+def _new_products(table: SnapshotTable, incoming: DataFrame, part_ids: int) -> DataFrame:
+    """``order_id, added, held`` of the orders to which ``incoming`` adds products."""
+    known = table.read_parts("baskets", incoming.schema, _parts(incoming, part_ids))
+    return basket_deltas(known, incoming).where(F.size("added") > 0)
+
+
+def _grown(deltas: DataFrame) -> DataFrame:
+    return deltas.select("order_id", F.array_sort(F.concat("held", "added")).alias("products"))
 
 
 # --- pair counts kept current by merging batches ----------------------------------
@@ -105,40 +161,42 @@ class PairCountTable:
     """Pair counts plus the basket of every counted order, merged batch by batch.
 
     A batch only touches its own orders: for each, the products it adds to the
-    known basket yield exactly the pairs the order gains, and those pair
-    counts are added to the table.  Untouched orders are never recounted, and a
-    batch merged twice adds no product, hence no pair.
+    known basket yield exactly the pairs the order gains.  Those counts are
+    stored beside the earlier ones and summed on reading; after
+    ``COUNT_BATCHES`` batches they are summed into one.  Untouched orders are
+    never recounted, and a batch merged twice adds no product, hence no pair.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, part_ids: int = PART_IDS):
         self.spark = spark
         self.table = SnapshotTable(spark, root)
+        self.part_ids = _part_ids(self.table, part_ids)
 
     def counts(self) -> DataFrame:
-        return self.table.read("counts")
+        return _summed(self.table.read("counts"))
 
     def baskets(self) -> DataFrame:
         return self.table.read("baskets")
 
-    def merge(self, batch_items: DataFrame, meta: dict | None = None) -> str:
-        items = order_items(batch_items)
-        incoming = distinct_baskets(items)
-        if self.table.latest() is None:
-            counts = pair_counts(basket_pairs(incoming, clean=False))
-            return self.table.write({"baskets": incoming, "counts": counts}, meta)
-        baskets = self.baskets()
-        deltas = basket_deltas(baskets, incoming).persist()
-        gained = pair_counts(delta_pairs(deltas.where(F.size("added") > 0)))
-        counts = (
-            self.counts()
-            .unionByName(gained)
-            .groupBy("x", "y")
-            .agg(F.sum("n").cast("bigint").alias("n"))
-        )
-        touched = deltas.select(
-            "order_id", F.array_sort(F.concat("held", "added")).alias("products")
-        )
-        new_baskets = baskets.join(touched.select("order_id"), "order_id", "left_anti").unionByName(touched)
-        path = self.table.write({"baskets": new_baskets, "counts": counts}, meta)
-        deltas.unpersist()
-        return path
+    def merge(self, batch_items: DataFrame) -> str:
+        cur = self.table.latest()
+        incoming = distinct_baskets(order_items(batch_items)).persist()
+        deltas = _new_products(self.table, incoming, self.part_ids).persist()
+        try:
+            if cur is not None and deltas.isEmpty():
+                return cur[1]
+            counts, whole = pair_counts(delta_pairs(deltas)), []
+            if len(self.table.folders("counts")) >= COUNT_BATCHES:
+                counts, whole = _summed(self.table.read("counts").unionByName(counts)), ["counts"]
+            tables = {
+                "baskets": _changed_parts(self.table, "baskets", _grown(deltas), self.part_ids),
+                "counts": counts.withColumn("part", F.lit(str(cur[0] + 1 if cur else 1))),
+            }
+            return self.table.write_parts(tables, {"part_ids": self.part_ids}, whole)
+        finally:
+            deltas.unpersist()
+            incoming.unpersist()
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("x", "y").agg(F.sum("n").cast("bigint").alias("n"))

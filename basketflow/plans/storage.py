@@ -4,8 +4,9 @@ A table is a folder of versions ``v000001-<id>/``; a version becomes visible
 only when its ``_COMMITTED`` marker exists, and the marker is written after
 every data file of the version.  Readers always take the highest committed
 version, so a writer that stops midway never exposes a partial table and a
-rerun simply writes a new version.  Nothing here deletes data it did not
-create in the same run.
+rerun simply writes a new version.  Tables kept current by merges are cut into
+parts, and a new version takes over the files of parts that did not change.
+Nothing here deletes data it did not create in the same run.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v(\d{6,})-([0-9a-f]+)$")
@@ -127,8 +129,47 @@ class SnapshotTable:
         cur = self.latest()
         if cur is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
+        schemas = self.meta().get("schemas")
+        if schemas:
+            name = part or next(iter(schemas))
+            return self.read_parts(name, StructType.fromJson(schemas[name]))
         return self.spark.read.parquet(f"{cur[1]}/{part}" if part else cur[1])
 
+    def folders(self, name: str) -> dict[str, str]:
+        """The folder of each part of the sub-table ``name``, by the value of ``part``."""
+        return self.meta().get("folders", {}).get(name, {})
+
+    def read_parts(self, name: str, schema: StructType, parts: Collection[str] | None = None) -> DataFrame:
+        """Rows of the given parts of a sub-table (all by default); parts it lacks have none."""
+        found = [f"{self.root}/{f}" for part, f in self.folders(name).items() if parts is None or part in parts]
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+
+    def write_parts(self, tables: Mapping[str, DataFrame], meta: dict | None = None, whole: Collection[str] = ()) -> str:
+        """Publish a version in which only the parts held by ``tables`` are written.
+
+        Each DataFrame has a string column ``part``.  Its parts replace those of
+        the same value; all others keep their files.  Sub-tables named in
+        ``whole`` are replaced as a whole.
+        """
+        cur = self.latest()
+        version = f"v{(cur[0] if cur else 0) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{version}"
+        old = self.meta()
+        folders, schemas = dict(old.get("folders", {})), dict(old.get("schemas", {}))
+        try:
+            for name, df in tables.items():
+                df.write.mode("errorifexists").partitionBy("part").parquet(f"{path}/{name}")
+                new = [f for f, is_dir, _ in self.fs.list(f"{path}/{name}") if is_dir and f.startswith("part=")]
+                folders[name] = ({} if name in whole else folders.get(name, {})) | {
+                    f.removeprefix("part="): f"{version}/{name}/{f}" for f in new
+                }
+                schemas[name] = df.drop("part").schema.jsonValue()
+        except Exception:
+            self.fs.delete_own(path)
+            raise
+        self.fs.write_text(f"{path}/{COMMIT_MARKER}", json.dumps({**(meta or {}), "folders": folders, "schemas": schemas}))
+        return path
+
     def write(self, parts: DataFrame | Mapping[str, DataFrame], meta: dict | None = None) -> str:
         """Write a new version (one DataFrame, or named sub-tables) and publish it."""
         cur = self.latest()

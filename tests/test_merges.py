@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from pathlib import Path
 
 from conftest import items_df, rows
 
@@ -55,6 +57,48 @@ def test_header_merge_order_independent(spark, scratch):
         assert got == [(1, 2, "cancelled", 7), (2, 1, "placed", None)]
 
 
+def _files(root):
+    """Data files of the newest version, by part."""
+    newest = max(p for p in Path(root).glob("v*") if (p / "_COMMITTED").exists())
+    found = json.loads((newest / "_COMMITTED").read_text())["folders"]
+    return {(t, part): sorted(p.name for p in (Path(root) / f).glob("*.parquet")) for t, parts in found.items() for part, f in parts.items()}
+
+
+def test_merge_writes_only_parts_that_change(spark, scratch):
+    # Made-up orders in three ranges of ten ids, one of them below zero.
+    first = _lines(spark, [(1, 3), (1, 4), (15, 3), (15, 5), (-12, 7)])
+    root = scratch + "/b"
+    M.merge_baskets(first, root, part_ids=10)
+    before = _files(root)
+    assert {part for _, part in before} == {"0", "1", "-1"}
+    assert M.merge_baskets(first, root) == M.merge_baskets(_lines(spark, []), root)  # no new version
+    assert _files(root) == before
+    M.merge_baskets(_lines(spark, [(1, 3), (15, 9), (27, 2)]), root)
+    after = _files(root)
+    assert {part for t, part in after if after[t, part] != before.get((t, part))} == {"1", "2"}
+    got = {r.order_id: list(r.products) for r in SnapshotTable(spark, root).read().collect()}
+    assert got == {1: [3, 4], 15: [3, 5, 9], -12: [7], 27: [2]}
+
+
+def test_pair_counts_stay_right_when_batches_are_summed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(M, "COUNT_BATCHES", 2)
+    batches = [[(1, 10), (1, 11)], [(1, 12), (22, 10)], [(22, 11)], [(22, 11), (1, 10)], [(3, 11), (3, 12)]]
+    table = M.PairCountTable(spark, scratch + "/pc", part_ids=10)
+    for batch in batches:
+        table.merge(_lines(spark, batch))
+    want = rows(P.co_purchase_counts(items_df(spark, sum(batches, []))), "x", "y", "n")
+    assert rows(table.counts(), "x", "y", "n") == want
+    assert len([part for t, part in _files(scratch + "/pc") if t == "counts"]) == 2
+
+
+def test_merge_of_empty_batch_first(spark, scratch):
+    table = M.PairCountTable(spark, scratch + "/pc")
+    table.merge(_lines(spark, []))
+    assert table.counts().count() == table.baskets().count() == 0
+    table.merge(_lines(spark, [(1, 2), (1, 3)]))
+    assert rows(table.counts()) == [(2, 3, 1)]
+
+
 def test_snapshot_ignores_uncommitted_versions(spark, scratch):
     import os
 
