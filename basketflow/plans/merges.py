@@ -24,6 +24,7 @@ from basketflow.sources.tables import ORDER_PRODUCTS_SCHEMA, check_schema
 PART_IDS = 1_000_000
 # Batches of gained pair counts that are kept side by side before they are summed.
 COUNT_BATCHES = 16
+COUNTS = "x bigint, y bigint, n bigint"
 
 
 def write_pair_count_table(items: DataFrame, table_root: str) -> str:
@@ -173,7 +174,13 @@ class PairCountTable:
         self.part_ids = _part_ids(self.table, part_ids)
 
     def counts(self) -> DataFrame:
-        return _summed(self.table.read("counts"))
+        """Pair counts so far; none before the first batch."""
+        return _summed(self.table.read_parts("counts", COUNTS))
+
+    def newest_pairs(self) -> DataFrame:
+        """The pairs whose counts the newest batch with new pairs has raised, perhaps with others."""
+        newest = max(self.table.folders("counts"), key=int, default="")
+        return self.table.read_parts("counts", COUNTS, {newest}).select("x", "y")
 
     def baskets(self) -> DataFrame:
         return self.table.read("baskets")
@@ -187,7 +194,7 @@ class PairCountTable:
                 return cur[1]
             counts, whole = pair_counts(delta_pairs(deltas)), []
             if len(self.table.folders("counts")) >= COUNT_BATCHES:
-                counts, whole = _summed(self.table.read("counts").unionByName(counts)), ["counts"]
+                counts, whole = _summed(self.counts().unionByName(counts)), ["counts"]
             tables = {
                 "baskets": _changed_parts(self.table, "baskets", _grown(deltas), self.part_ids),
                 "counts": counts.withColumn("part", F.lit(str(cur[0] + 1 if cur else 1))),

@@ -139,7 +139,7 @@ class SnapshotTable:
         """The folder of each part of the sub-table ``name``, by the value of ``part``."""
         return self.meta().get("folders", {}).get(name, {})
 
-    def read_parts(self, name: str, schema: StructType, parts: Collection[str] | None = None) -> DataFrame:
+    def read_parts(self, name: str, schema: StructType | str, parts: Collection[str] | None = None) -> DataFrame:
         """Rows of the given parts of a sub-table (all by default); parts it lacks have none."""
         found = [f"{self.root}/{f}" for part, f in self.folders(name).items() if parts is None or part in parts]
         return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)

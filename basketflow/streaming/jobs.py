@@ -1,11 +1,11 @@
 """Structured Streaming jobs: pair counts, a live top list, windowed counts, text ingest.
 
 Every job reads arriving files with a checkpointed file source and writes
-through ``foreachBatch`` into :class:`~basketflow.plans.storage.AppendLog` or
-:class:`~basketflow.plans.storage.SnapshotTable` folders keyed by the batch
-id.  Spark's checkpoint holds source progress and the per-order state; a
-batch replayed after a restart finds its id committed and writes nothing
-again, which makes the sinks exactly once.
+through ``foreachBatch``.  Spark's checkpoint holds source progress and state.
+Pair counts are merged into a table in which a repeated batch changes nothing;
+the other jobs write :class:`~basketflow.plans.storage.AppendLog` folders keyed
+by the batch id, where a replayed batch finds its id committed.  So no line
+counts twice after a restart.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from basketflow.operators.headers import order_context
 from basketflow.operators.pairs import pair_counts, top_pairs
 from basketflow.operators.parsing import bad_lines, check_lines, good_lines
-from basketflow.plans.merges import delta_pairs
+from basketflow.plans.merges import PairCountTable, delta_pairs
 from basketflow.plans.storage import AppendLog, SnapshotTable
 from basketflow.sources.tables import ORDER_PRODUCTS_SCHEMA
 from basketflow.streaming.baskets import basket_deltas
@@ -73,68 +73,58 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool) -> Streaming
 
 # --- pair counts ---------------------------------------------------------------
 
-def _order_deltas(stream: DataFrame) -> DataFrame:
-    lines = stream.where(F.col("order_id").isNotNull()).select(
-        "order_id", "product_id", "loaded_at", F.col("product_id").isNotNull().alias("counted")
-    )
-    return basket_deltas(lines, ["order_id"])
+def _new_products(stream: DataFrame) -> DataFrame:
+    """Each product of an order once, in the micro-batch that brings it first."""
+    lines = stream.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    return lines.select("order_id", "product_id").dropDuplicates(["order_id", "product_id"])
 
 
 def start_pair_counts(
-    spark: SparkSession, source: str, log_root: str, checkpoint: str,
+    spark: SparkSession, source: str, table_root: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Keep pair counts current while order-line files arrive.
 
-    Each micro-batch appends the pair counts its lines add (per order: new
-    products against held ones) to the log under ``log_root``.
+    Each micro-batch is merged into the :class:`~basketflow.plans.merges.PairCountTable`
+    under ``table_root``.  A batch replayed after a restart adds no product to
+    any order there, so it changes nothing.
     """
-    log = AppendLog(spark, log_root)
+    table = PairCountTable(spark, table_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        gained = pair_counts(delta_pairs(batch.where(F.size("added") > 0)))
-        log.append(batch_id, gained)
+        table.merge(batch)
 
-    return _start(_order_deltas(read_line_stream(spark, source, files_per_batch)), write, checkpoint, available_now)
+    return _start(_new_products(read_line_stream(spark, source, files_per_batch)), write, checkpoint, available_now)
 
 
-def current_pair_counts(spark: SparkSession, log_root: str) -> DataFrame:
-    """Pair counts so far: the committed deltas summed per pair."""
-    deltas = AppendLog(spark, log_root).read(PAIR_DELTA_SCHEMA)
-    return deltas.groupBy("x", "y").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") > 0)
+def current_pair_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Pair counts so far."""
+    return PairCountTable(spark, table_root).counts()
 
 
 def start_top_pairs(
-    spark: SparkSession, source: str, log_root: str, top_root: str, checkpoint: str,
+    spark: SparkSession, source: str, table_root: str, top_root: str, checkpoint: str,
     k: int = 5, files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Pair counts as in :func:`start_pair_counts`, plus a top-``k`` list after every batch.
 
     Counts only grow, so the new top list lies within the previous list and
-    the pairs this batch touched; only those candidates are re-totalled from
-    the log (a semi-join with the touched pairs), not every pair.
+    the pairs this batch touched; only those candidates are totalled and ranked.
     """
-    log = AppendLog(spark, log_root)
+    table = PairCountTable(spark, table_root)
     top_table = SnapshotTable(spark, top_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        gained = pair_counts(delta_pairs(batch.where(F.size("added") > 0))).persist()
-        log.append(batch_id, gained)
+        table.merge(batch)
         if top_table.latest() is None or top_table.meta().get("batch_id", -1) < batch_id:
-            candidates = gained.select("x", "y")
+            candidates = table.newest_pairs()
             if top_table.latest() is not None:
                 candidates = candidates.unionByName(top_table.read().select("x", "y"))
-            totals = (
-                log.read(PAIR_DELTA_SCHEMA)
-                .join(candidates.distinct(), ["x", "y"], "left_semi")
-                .groupBy("x", "y")
-                .agg(F.sum("n").cast("bigint").alias("n"))
-            )
+            totals = table.counts().join(candidates, ["x", "y"], "left_semi")
             ranked = top_pairs(totals, k).select(F.col("rank").cast("int").alias("rank"), "x", "y", "n")
             top_table.write(ranked, {"batch_id": batch_id})
-        gained.unpersist()
 
-    return _start(_order_deltas(read_line_stream(spark, source, files_per_batch)), write, checkpoint, available_now)
+    return _start(_new_products(read_line_stream(spark, source, files_per_batch)), write, checkpoint, available_now)
 
 
 # --- windowed pair counts ------------------------------------------------------------
