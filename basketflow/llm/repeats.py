@@ -2,12 +2,16 @@
 
 A suffix is kept where a group of words has the smallest hash within a window.
 That choice depends on the words alone, so equal passages keep suffixes at equal
-places.  Suffixes whose first words occur in several texts are sorted; each is
-compared with its neighbours from other texts, and the match is extended to the
-right and to the left.  Matches of one passage overlap and are joined.
+places.  Suffixes are sorted by their first words.  Where few of them begin
+alike, each is compared with all of these, and the match is extended to the
+right and to the left.  Where many do, as in a frequent line, every stretch of
+fifty words around them is looked up by its hash instead, so the work grows with
+their number and not with its square.  Matches of one passage overlap and are
+joined.
 
 Texts that are equal as a whole take part once; their result holds for every
-copy.  Words are compared as 32-bit hashes.
+copy.  Suffixes are compared by 32-bit hashes of their words, stretches by a
+64-bit hash of the whole.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.rows import WORD, read_table, text_key, text_of
-from basketflow.llm.tokens import shingles, word_chunks
+from basketflow.llm.tokens import Words, shingles, word_chunks
 from basketflow.session import cut_lineage
 
 MIN_WORDS = 50
@@ -28,9 +32,8 @@ GROUP_WORDS, WINDOW = 8, 24
 # Words of a suffix that are compared, and words before it.  A passage of
 # MIN_WORDS words keeps a suffix within its first WINDOW words.
 AFTER, BEFORE = MIN_WORDS, WINDOW
-# Texts on either side that a suffix is compared with.  The nearest one has the
-# longest match to the right, but another may have a longer one to the left.
-NEIGHBOURS = 6
+# Suffixes that begin alike and are compared with each other; more are looked up by stretches.
+FEW = 7
 
 
 def kept_suffixes(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -55,23 +58,46 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words from each place on, and those before it, nearest first; zero where the text ends."""
+    """The suffixes at ``rare`` places, and the stretches of ``MIN_WORDS`` words around ``frequent`` ones.
+
+    A suffix has its group as ``key``, the words from its place on, and those
+    before it, nearest first; zero where the text ends.  A stretch has its hash
+    as ``key`` and no words.
+    """
     for batch in batches:
         for first, words in word_chunks(batch.column("text")):
             texts = len(words.first) - 1
-            places = batch.column("places").slice(first, texts)
-            doc = np.repeat(np.arange(texts), np.array(places.value_lengths(), dtype=np.int64))
-            place = places.flatten().to_numpy(zero_copy_only=False)
             ids = np.r_[(words.hash >> np.uint64(32)).astype(">u4") | 1, np.zeros(1, dtype=">u4")]
+            doc, at = _places(batch.column("rare").slice(first, texts), words)
             low, high = words.first[doc][:, None], words.first[doc + 1][:, None]
-            after = (low[:, 0] + place)[:, None] + np.arange(AFTER)
-            before = (low[:, 0] + place)[:, None] - 1 - np.arange(BEFORE)
+            after = at[:, None] + np.arange(AFTER)
+            before = at[:, None] - 1 - np.arange(BEFORE)
             after = ids[np.where(after < high, after, len(words.hash))]
             before = ids[np.where(before >= low, before, len(words.hash))]
-            key = batch.column("text_key").take(pa.array(first + doc))
-            yield pa.RecordBatch.from_arrays(
-                [key, pa.array(place), _binary(after), _binary(before)], names=["text_key", "place", "after", "before"]
-            )
+            hashes, starts = shingles(words, GROUP_WORDS)
+            groups = hashes[np.searchsorted(starts, at)]
+            yield _keyed(batch, first, words, groups, at, _binary(after), _binary(before))
+
+            doc, at = _places(batch.column("frequent").slice(first, texts), words)
+            if len(at):
+                near = np.zeros(len(words.hash), dtype=bool)
+                near[np.maximum(at[:, None] - np.arange(WINDOW), words.first[doc][:, None])] = True
+                hashes, starts = shingles(words, MIN_WORDS)
+                nothing = pa.nulls(int(near[starts].sum()), pa.binary())
+                yield _keyed(batch, first, words, hashes[near[starts]], starts[near[starts]], nothing, nothing)
+
+
+def _places(places: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each place, and the number of its word among all words."""
+    doc = np.repeat(np.arange(len(places)), np.array(places.value_lengths(), dtype=np.int64))
+    return doc, words.first[doc] + places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _keyed(batch: pa.RecordBatch, first: int, words: Words, keys: np.ndarray, at: np.ndarray, after: pa.Array, before: pa.Array) -> pa.RecordBatch:
+    doc = words.doc[at]
+    text_key = batch.column("text_key").take(pa.array(first + doc))
+    columns = [pa.array(keys.view(np.int64)), text_key, pa.array(at - words.first[doc]), after, before]
+    return pa.RecordBatch.from_arrays(columns, names=["key", "text_key", "place", "after", "before"])
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -90,54 +116,24 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match sorted suffixes with the nearest texts before and after.
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``text_key, start, end`` of what suffixes of different texts have in common, if long enough.
 
-    Gives ``text_key, start, end``, and the suffixes of the first and last text
-    of the partition, which may have neighbours in another partition.
+    Rows are sorted by key, and a key has ``FEW`` rows at most.
     """
     held = None
     for batch in batches:
         key, place = batch.column("text_key").to_numpy(), batch.column("place").to_numpy()
         part = key, place, _matrix(batch.column("after"), AFTER), _matrix(batch.column("before"), BEFORE)
-        opening = held is None
-        held = part if opening else tuple(np.concatenate(x) for x in zip(held, part, strict=True))
-        starts = np.flatnonzero(np.r_[True, held[0][1:] != held[0][:-1]])
-        if opening:
-            yield _edge(held, 0, starts[1] if len(starts) > 1 else len(held[0]))
-        if len(starts) > 2 * NEIGHBOURS + 1:
-            # The last texts have neighbours to come, and those need the ones before them.
-            yield _matches(held, starts)
-            held = tuple(x[starts[-2 * NEIGHBOURS - 1] :] for x in held)
-    if held is not None:
-        starts = np.flatnonzero(np.r_[True, held[0][1:] != held[0][:-1]])
-        yield _matches(held, starts)
-        yield _edge(held, starts[-1], len(held[0]))
-
-
-def _matches(rows: tuple[np.ndarray, ...], starts: np.ndarray) -> pa.RecordBatch:
-    key, place, after, before = rows
-    run = np.searchsorted(starts, np.arange(len(key)), side="right") - 1
-    bounds = np.r_[starts, len(key)]
-    found = []
-    for step in range(NEIGHBOURS):
-        for near in (run - step, run + step + 1):
-            at = np.flatnonzero((near > 0) & (near < len(starts)))
-            other = bounds[near[at]] - (near[at] <= run[at])
-            right, left = _common(after[at], after[other]), _common(before[at], before[other])
-            long = (left + right >= MIN_WORDS) & (key[at] != key[other])
-            found.append((key[at][long], (place[at] - left)[long], (place[at] + right)[long]))
-    columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
-    nothing = pa.nulls(len(columns[0]), pa.binary())
-    return pa.RecordBatch.from_arrays([*columns, nothing, nothing], names=["text_key", "start", "end", "after", "before"])
-
-
-def _edge(rows: tuple[np.ndarray, ...], low: int, high: int) -> pa.RecordBatch:
-    key, place, after, before = (x[low:high] for x in rows)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(key), pa.array(place), pa.nulls(len(key), pa.int64()), _binary(after), _binary(before)],
-        names=["text_key", "start", "end", "after", "before"],
-    )
+        rows = part if held is None else tuple(np.concatenate(x) for x in zip(held, part, strict=True))
+        key, place, after, before = rows
+        found = [(key[:0], place[:0], place[:0])]
+        for step in range(1, min(FEW, len(key))):
+            right, left = _common(after[:-step], after[step:]), _common(before[:-step], before[step:])
+            one = np.flatnonzero((left + right >= MIN_WORDS) & (key[:-step] != key[step:]))
+            found += [(key[at], place[at] - left[one], place[at] + right[one]) for at in (one, one + step)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["text_key", "start", "end"])
+        held = tuple(x[-(FEW - 1) :] for x in rows)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -153,27 +149,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", text_key().alias("text_key"), text_of().alias("text"))
     anchors = cut_lineage(rows.mapInArrow(_anchors, f"doc_id {id_type}, text_key long, group long, place long"))
-    shared = anchors.groupBy("group").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b")
+    shared = anchors.groupBy("group").agg(
+        F.min("text_key").alias("a"), F.max("text_key").alias("b"), (F.count(F.lit(1)) <= FEW).alias("few")
+    )
     places = (
-        anchors.join(shared.select("group"), "group")
+        anchors.join(shared.where("a < b").select("group", "few"), "group")
         .groupBy("text_key")
-        .agg(F.min(F.struct("doc_id")).alias("one"), F.collect_set("place").alias("places"))
+        .agg(
+            F.min(F.struct("doc_id")).alias("one"),
+            F.collect_set(F.when(F.col("few"), F.col("place"))).alias("rare"),
+            F.collect_set(F.when(~F.col("few"), F.col("place"))).alias("frequent"),
+        )
     )
     one = F.struct("doc_id", "text_key").alias("who")
-    wanted = places.select(F.struct("one.doc_id", "text_key").alias("who"), "places")
-    suffixes = rows.select("text", "text_key", one).join(wanted, "who").select("text_key", "text", "places")
-    schema = "text_key long, place long, after binary, before binary"
-    order = ["after", "before", "text_key", "place"]
-    ranged = cut_lineage(suffixes.mapInArrow(_suffixes, schema)).repartitionByRange(*order).sortWithinPartitions(*order)
-    result = "text_key long, start long, end long, after binary, before binary"
-    found = cut_lineage(ranged.mapInArrow(_neighbours, result))
-    edges = found.where("end is null").select("text_key", F.col("start").alias("place"), "after", "before").distinct()
-    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(_neighbours, result)
+    wanted = places.select(F.struct("one.doc_id", "text_key").alias("who"), "rare", "frequent")
+    texts = rows.select("text", "text_key", one).join(wanted, "who").select("text_key", "text", "rare", "frequent")
+    keyed = cut_lineage(texts.mapInArrow(_suffixes, "key long, text_key long, place long, after binary, before binary"))
+    suffixes = keyed.where("after is not null").repartition("key").sortWithinPartitions("key")
+    matches = suffixes.mapInArrow(_matches, "text_key long, start long, end long")
+    stretches = keyed.where("after is null").select("key", "text_key", "place")
+    common = stretches.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b")
+    looked_up = stretches.join(common, "key", "left_semi").select("text_key", F.col("place").alias("start"), (F.col("place") + MIN_WORDS).alias("end"))
     # Copies of a whole text, where documents with different ids have them.
     copies = rows.select("doc_id", "text_key", F.regexp_count("text", F.lit(WORD)).alias("end")).where(F.col("end") >= MIN_WORDS)
     copies = copies.groupBy("text_key", "end").agg(F.min(F.struct("doc_id")).alias("a"), F.max(F.struct("doc_id")).alias("b"))
     whole = copies.where("a < b").select("text_key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end"))
-    spans = found.union(across).where("end is not null").select("text_key", "start", "end").union(whole)
+    spans = matches.union(looked_up).union(whole)
     passages = spans.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).select(
         "text_key", joined_spans(F.col("spans")).alias("passages")
     )

@@ -140,6 +140,22 @@ def test_repeated_passages_match_brute_force(spark, shared_passages):
     assert repeats.repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_repeated_passages_that_end_in_a_frequent_line(spark):
+    """Made-up texts with one line, in pairs that also share the ten words before it."""
+    rng = random.Random(4)
+    line = prose(rng, 45)
+    rows = []
+    for i in range(600):
+        if i % 12 == 0:
+            before = prose(rng, 10)
+        own = before if i % 12 in (0, 7) else prose(rng, 10)
+        rows.append((i, " ".join(prose(rng, 20) + own + line + prose(rng, 20))))
+    found = repeats.repeated_passages(documents(spark, rows)).collect()
+    want = brute_force_passages(rows)
+    assert len(want) >= 100
+    assert {r.doc_id: [(p.start, p.end) for p in r.passages] for r in found} == want
+
+
 def test_similar_passages_include_repeated_and_changed_ones(spark, shared_passages):
     rng = random.Random(2)
     passage = prose(rng, 120)
