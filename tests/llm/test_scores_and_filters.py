@@ -158,6 +158,19 @@ def test_every_notice_is_found(spark):
     assert {r.doc_id for r in found} == set(range(len(texts)))
 
 
+@pytest.mark.parametrize(("text", "names"), [
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", {"AGPL-3.0-or-later"}),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", {"LGPL-2.1-or-later"}),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"CC-BY-4.0"}),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+    ("// SPDX-License-Identifier: (MIT OR Apache-2.0 WITH LLVM-exception)\nint x;", {"MIT", "Apache-2.0"}),
+    ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+])
+def test_notice_names_its_own_license_only(spark, text, names):
+    found = licenses.license_notices(documents(spark, [(1, f"Some words come first. {text} More words follow.", "s")])).collect()
+    assert {r.license for r in found} == names
+
+
 def test_pipeline_keeps_columns_until_the_mix(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
