@@ -11,8 +11,9 @@ Sets that agree in a whole band of registers share a bucket.  Two sets at the
 threshold share none of their 24 buckets in about three of a million cases.
 Within a bucket not all pairs are formed.  Its sets are compared with a few hubs,
 those that meet most others; groups that are linked so far count as one, and
-buckets that hold one group only are done.  The rest goes on with more hubs, until
-each pair in a bucket belongs to one group or has been compared.
+buckets that hold one group only are done.  Sets whose shingles are too rare in all
+other groups together are done as well.  The rest goes on with more hubs, until each
+pair in a bucket belongs to one group or has been compared.
 
 A comparison first tests the two sketches by likelihood.  What is not ruled out
 there is decided on the full shingle sets.
@@ -40,8 +41,10 @@ REGISTERS, BAND = 96, 4
 BASE, RATE, TOP = 1.001, 20.0, 65535
 # How far the log-likelihood of the threshold may fall below the best one; a true link does so once in a million times.
 MAX_DROP = 12.0
-# Hubs of a bucket in the first round, and sets that a task compares with one copy of a hub.
-HUBS, PER_HUB = 2, 512
+# Hubs of a bucket in the first round, hubs that are compared together, and sets that meet one copy of them.
+HUBS, HUB_BLOCK, PER_HUB = 2, 64, 512
+# Sets that a task holds at once, and pairs of sketches that it judges at once.
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 4000, 100_000
 
 _SEEDS = np.random.default_rng(2026).integers(0, 1 << 63, (2, REGISTERS), dtype=np.uint64)
 _XOR, _FACTOR = _SEEDS[0], _SEEDS[1] | np.uint64(1)
@@ -145,24 +148,6 @@ def likelihood_drop(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np
     return np.where(best >= target, 0.0, likelihood(best) - likelihood(target))
 
 
-def _plausible(min_percent: int):
-    """The pairs of ``hub`` and ``member`` that their sketches do not rule out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
-                for c in ("hub_sketch", "sketch")
-            )
-            sizes = batch.column("hub_size").to_numpy(), batch.column("size").to_numpy()
-            near = likelihood_drop(a, b, *sizes, min_percent / 100) <= MAX_DROP
-            yield batch.select(["hub", "member"]).filter(pa.array(near))
-
-    return run
-
-
 def _members(count: int):
     """The sorted hashes of the shingles of each text."""
 
@@ -179,40 +164,95 @@ def _members(count: int):
 
 
 def _compare(min_percent: int):
-    """Links of each hub with the sets that follow it, decided on the full sets."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub = hub_id = None
-        for batch in batches:
-            links = []
-            for head, member, data in zip(*(batch.column(c) for c in ("hub", "member", "hashes"))):
-                found = np.frombuffer(data.as_buffer(), dtype=np.uint64)
-                if not member.is_valid:
-                    hub, hub_id = found.copy(), head.as_py()
+    """Links between the hubs and the members of each block and part, first judged by sketch, then on the full sets."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        is_hub, block, part, size = (rows.column(c).to_numpy() for c in ("is_hub", "block", "part", "size"))
+        group, name = (rows.column(c).combine_chunks().dictionary_encode().indices.to_numpy() for c in ("component", "set_id"))
+        order = np.lexsort((~is_hub, part, block))
+        starts = np.flatnonzero(np.r_[True, (np.diff(block[order]) != 0) | (np.diff(part[order]) != 0)])
+        pairs = []
+        for start, end in zip(starts, np.r_[starts[1:], len(order)]):
+            hubs = int(is_hub[order[start:end]].sum())
+            pairs.append(np.stack([np.tile(order[start : start + hubs], end - start - hubs), np.repeat(order[start + hubs : end], hubs)]))
+        a, b = np.concatenate(pairs, axis=1)
+        apart = (group[a] != group[b]) & (100 * np.minimum(size[a], size[b]) >= min_percent * np.maximum(size[a], size[b]))
+        a, b = a[apart], b[apart]
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
+        sets = [np.frombuffer(h.as_buffer(), dtype=np.uint64) for h in rows.column("hashes")]
+        links, known = [], set()
+        for at in range(0, len(a), PAIRS_AT_ONCE):
+            x, y = a[at : at + PAIRS_AT_ONCE], b[at : at + PAIRS_AT_ONCE]
+            near = likelihood_drop(sketch[x], sketch[y], size[x], size[y], min_percent / 100) <= MAX_DROP
+            for i, j in zip(x[near].tolist(), y[near].tolist()):
+                one, two = sets[i], sets[j]
+                pair = (min(name[i], name[j]), max(name[i], name[j]))
+                if pair in known:
                     continue
-                common = int((hub[np.minimum(np.searchsorted(hub, found), len(hub) - 1)] == found).sum())
-                if 100 * common >= min_percent * (len(hub) + len(found) - common):
-                    links.append((hub_id, member.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], names=["src", "dst"]
-            )
+                known.add(pair)
+                common = int((one[np.minimum(np.searchsorted(one, two), len(one) - 1)] == two).sum())
+                if 100 * common >= min_percent * (len(one) + len(two) - common):
+                    links.append((i, j))
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({c: rows.column("set_id").take(pa.array(e)) for c, e in zip(("src", "dst"), ends)})
 
     return run
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
-    """``src, dst``: those ``pairs`` of sets (``hub``, ``member``) whose shingles agree.
+def _found_links(members: DataFrame, hubs: DataFrame, about: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
+    """``src, dst``: links between ``hubs`` and the ``members`` of their buckets.
 
-    A hub's set goes out once for every ``PER_HUB`` members or so.
+    Hubs near the same large group go to tasks in blocks, so that each member is
+    sent once for a block and no row is made for a pair.
     """
-    parts = cut_lineage(pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PER_HUB).alias("parts")))
-    part = F.pmod(F.xxhash64("member"), F.col("parts")).alias("part")
-    dealt = pairs.join(parts, "hub").select("hub", "member", part, F.col("member").alias("set_id"))
+    near = members.groupBy("bucket").agg(F.max(F.struct("weight", "component")).alias("home"))
+    homes = hubs.join(near, "bucket").groupBy("set_id").agg(F.max("home.component").alias("home"))
+    homes = cut_lineage(homes)
+    crowds = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / HUB_BLOCK).alias("blocks"))
+    blocks = homes.join(crowds, "home").select("set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("blocks"))).alias("block"))
+    blocks = cut_lineage(blocks)
+    asked = cut_lineage(hubs.join(blocks, "set_id").select("bucket", "block").distinct())
+    meeting = cut_lineage(members.join(asked, "bucket").select("block", "set_id").distinct())
+    parts = cut_lineage(meeting.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PER_HUB).alias("parts")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    heads = parts.select("hub", F.lit(None).cast("binary").alias("member"), every, F.col("hub").alias("set_id"))
-    rows = dealt.unionByName(heads).join(contents, "set_id").select("hub", "part", "member", "hashes")
-    in_order = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", F.asc_nulls_first("member"))
-    return in_order.mapInArrow(_compare(min_percent), "src binary, dst binary")
+    heads = blocks.join(parts, "block").select("set_id", "block", every, F.lit(True).alias("is_hub"))
+    rest = meeting.join(parts, "block").select("set_id", "block", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), F.lit(False).alias("is_hub"))
+    rows = cut_lineage(heads.unionByName(rest))
+    tasks = rows.count() // ROWS_AT_ONCE + 1
+    groups = cut_lineage(members.groupBy("set_id").agg(F.first("component").alias("component")))
+    full = rows.join(groups, "set_id").join(about.select("set_id", "size", "sketch"), "set_id").join(contents, "set_id")
+    return full.groupBy(F.pmod(F.xxhash64("block", "part"), F.lit(tasks)).alias("task")).applyInArrow(_compare(min_percent), "src binary, dst binary")
+
+
+def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        found = [np.frombuffer(h.as_buffer(), dtype=np.int64) for h in batch.column("hashes")]
+        at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+        named = [batch.column(c).take(at) for c in ("set_id", "component")]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])), *named], names=["shingle", "set_id", "component"])
+
+
+def _open_members(members: DataFrame, about: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
+    """The ``members`` of buckets that can still have a link to another group.
+
+    A link takes a minimum of common shingles, which follows from the sizes of both
+    sets.  A set that has fewer shingles in common with all sets of other groups
+    together is left out, so the many changed copies of one text need no comparison
+    with each other.
+    """
+    sized = members.join(about.select("set_id", "size"), "set_id")
+    least = sized.groupBy("bucket").agg(F.min("size").alias("least"))
+    sets = cut_lineage(
+        sized.join(least, "bucket").groupBy("set_id").agg(F.first("component").alias("component"), F.first("size").alias("size"), F.min("least").alias("least"))
+    )
+    held = contents.join(sets.select("set_id", "component"), "set_id").mapInArrow(_explode, "shingle long, set_id binary, component binary")
+    held = cut_lineage(held)
+    known = held.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
+    common = held.join(cut_lineage(known), "shingle").groupBy("set_id").agg(F.count(F.lit(1)).alias("common"))
+    partner = F.greatest(F.col("least"), min_percent * F.col("size") / 100)
+    able = sets.join(common, "set_id").where((100 + min_percent) * F.col("common") >= min_percent * (F.col("size") + partner))
+    return members.join(cut_lineage(able.select("set_id")), "set_id", "left_semi")
 
 
 def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame | None:
@@ -226,7 +266,8 @@ def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_
     members = cut_lineage(keys.join(shared, "bucket"))
     meets = cut_lineage(members.groupBy("set_id").agg(F.sum("n").alias("meets")))
     # The sets that meet most others are hubs first.
-    members = members.join(meets, "set_id").select("bucket", "set_id", (-F.col("meets")).alias("turn"), F.col("set_id").alias("component"))
+    members = members.join(meets, "set_id").select("bucket", "set_id", F.col("meets").alias("weight"), F.col("set_id").alias("component"))
+    turn = F.struct(-F.col("weight"), "set_id")
 
     about = cut_lineage(sets.join(meets, "set_id", "left_semi").select("set_id", "size", "sketch", "first.doc_id", "first.text_key"))
     named = docs.select("doc_id", text_of().alias("text"), text_key().alias("text_key")).alias("d")
@@ -242,32 +283,24 @@ def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_
         mixed = cut_lineage(groups.where("a != b").select("bucket"))
         if mixed.isEmpty():
             return labels
-        members = members.join(mixed, "bucket", "left_semi").withColumn("seat", F.struct("turn", "set_id"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("seat"))
-        hubs = members.withColumn("place", place).where(F.col("place") <= hubs_each)
-        hubs = cut_lineage(hubs.select("bucket", F.col("set_id").alias("hub"), F.col("seat").alias("hub_seat"), F.col("component").alias("group")))
-        pairs = members.join(hubs, "bucket").where("seat > hub_seat and component != group")
-        sized = (
-            pairs.select("hub", F.col("set_id").alias("member")).distinct()
-            .join(about.select(F.col("set_id").alias("member"), "size", "sketch"), "member")
-            .join(about.select(F.col("set_id").alias("hub"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch")), "hub")
-            .where(100 * F.least("size", "hub_size") >= min_percent * F.greatest("size", "hub_size"))
-        )
-        near = cut_lineage(sized.mapInArrow(_plausible(min_percent), "hub binary, member binary"))
-        found = cut_lineage(_verified(near, contents, min_percent))
+        members = members.join(mixed, "bucket", "left_semi")
+        if hubs_each > HUBS:
+            members = cut_lineage(_open_members(cut_lineage(members), about, contents, min_percent))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(turn))
+        hubs = cut_lineage(members.withColumn("place", place).where(F.col("place") <= hubs_each).select("bucket", "set_id"))
+        found = cut_lineage(_found_links(members, hubs, about, contents, min_percent))
         # A hub has met its whole bucket and leaves it.
-        members = members.join(hubs.select("bucket", F.col("hub").alias("set_id")), ["bucket", "set_id"], "left_anti")
+        members = members.join(hubs, ["bucket", "set_id"], "left_anti")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = cut_lineage(component_labels(links))
-            # Sets of small groups are the next hubs: a bucket is done once one group is left.
-            sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("turn"))
-            turns = cut_lineage(labels.join(sizes, "component").select(F.col("node").alias("set_id"), "component", "turn"))
-            members = members.select("bucket", "set_id").join(turns, "set_id", "left").select(
-                "bucket", "set_id", F.coalesce("turn", F.lit(1)).alias("turn"), F.coalesce("component", "set_id").alias("component")
+            sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
+            groups = cut_lineage(labels.join(sizes, "component").select(F.col("node").alias("set_id"), "component", "weight"))
+            members = members.select("bucket", "set_id").join(groups, "set_id", "left").select(
+                "bucket", "set_id", F.coalesce("weight", F.lit(1).cast("long")).alias("weight"), F.coalesce("component", "set_id").alias("component")
             )
-        else:
-            members = members.drop("seat")
+        # Sets of small groups are the next hubs: a bucket is done once one group is left.
+        turn = F.struct("weight", "set_id")
         hubs_each *= 8
 
 
