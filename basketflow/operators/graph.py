@@ -9,7 +9,7 @@ is checkpointed to the shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.session import checkpoint_root, cut_lineage
@@ -169,3 +169,30 @@ def label_propagation(edges: DataFrame, max_iterations: int = 20) -> DataFrame:
         F.col("label").alias("community_id"),
         F.col("community_size").cast("bigint").alias("community_size"),
     )
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``product_id, core_number, n_partners``: the largest k whose k-core holds each vertex.
+
+    Starts from the number of partners.  A vertex then takes the largest ``h`` for
+    which ``h`` partners have at least ``h`` themselves, until no number changes;
+    that is its core number.  Partners are first counted by their number, so a vertex
+    with very many of them is spread over tasks.
+    """
+    edges = cut_lineage(edges.select("src", "dst"))
+    partners = cut_lineage(edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_partners")))
+    cores = partners.select(F.col("src").alias("v"), F.col("n_partners").alias("core"))
+    total = None
+    while True:
+        state = cores.agg(F.sum("core")).first()[0]  # numbers only fall
+        if state == total:
+            break
+        total = state
+        values = edges.join(cores.select(F.col("v").alias("dst"), "core"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
+        as_high = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("core")))
+        cores = cut_lineage(
+            values.select("src", F.least("core", as_high).alias("h")).groupBy(F.col("src").alias("v")).agg(F.max("h").alias("core"))
+        )
+    return cores.join(partners, F.col("v") == F.col("src")).select(
+        F.col("v").alias("product_id"), F.col("core").cast("int").alias("core_number"), "n_partners"
+    )

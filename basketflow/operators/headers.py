@@ -8,7 +8,7 @@ results, so no sort or window over all header rows is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.time import utc_date, utc_midnight, week_start
@@ -62,3 +62,19 @@ def with_order_context(rows: DataFrame, headers: DataFrame, columns: list[str])
     """
     ctx = order_context(headers).select("order_id", *columns)
     return rows.join(ctx, "order_id")
+
+
+def header_at_load(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every row of ``lines`` with the state its order had when the row was loaded.
+
+    Header rows and order lines of an order are put in one sequence by time.  At
+    each line, the highest version written so far is the order's state, so the two
+    tables are read and sorted once, and no line is joined with versions that do not
+    apply.  A header written at the very moment of loading counts.
+    """
+    state = F.struct("version", normalise_status(F.col("status")).alias("status"), "shopper_id", "store_id")
+    written = headers.select("order_id", F.col("updated_at").alias("at"), state.alias("state"))
+    loaded = lines.select("order_id", F.col("loaded_at").alias("at"), F.struct(*lines.columns).alias("line"))
+    so_far = Window.partitionBy("order_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = written.unionByName(loaded, allowMissingColumns=True).withColumn("state", F.max("state").over(so_far))
+    return rows.where("line is not null").select("line.*", "state.*")
