@@ -269,12 +269,14 @@ def read_text_file_stream(spark: SparkSession, landing: str, files_per_batch: in
     Each file is read whole so its lines can be numbered; a file is one
     export, and its numbering needs the file in order.
     """
+    # Spark gives names as part of an address; a plus sign stands for itself there.
+    coded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
-        .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), "value")
+        .select(F.url_decode(coded).alias("file_name"), "value")
     )
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = files.select(

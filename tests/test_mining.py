@@ -172,10 +172,9 @@ def test_reorder_classifier_auc(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     scored = MN.reorder_classifier(spark, root)
     lines = spark.read.parquet(f"{root}/order_products.parquet").where(
-        "product_id IS NOT NULL AND pmod(order_id, 10) <= 1"
+        "product_id IS NOT NULL AND reordered IS NOT NULL AND pmod(order_id, 10) <= 1"
     )
     assert scored.count() == lines.count()
-    lines = lines.where("reordered IS NOT NULL")
     labelled = (
         scored.groupBy("order_id", "product_id").agg(F.first("score").alias("score"))
         .join(lines.select("order_id", "product_id", F.col("reordered").cast("double").alias("label")), ["order_id", "product_id"])
@@ -197,6 +196,27 @@ def test_models_shapes(spark, data_dir):
     assert recs["rank"].between(1, 3).all()
 
 
+def _hit_rates(lines):
+    """Held-out hits of the model, and of the same popular products for every cart."""
+    models = ML.next_product_model(lines), ML.next_product_model(lines, prior_weight=1e12)
+    return [ML.next_product_hit_rate(lines, m).first().hit_rate for m in models]
+
+
+def test_next_products_beat_popular_ones(spark, data_dir):
+    own, popular = _hit_rates(spark.read.parquet(os.path.join(data_dir, "sf0.01", "order_products.parquet")))
+    assert own > popular > 0.2
+
+
+def test_next_products_follow_habits(spark):
+    rng = random.Random(3)
+    carts = []
+    for order in range(6000):  # made-up carts in which an odd product mostly follows its even neighbour
+        first = 2 * rng.randrange(100)
+        carts += [(order, first, 1), (order, first + 1 if rng.random() < 0.8 else rng.randrange(200), 2)]
+    own, popular = _hit_rates(spark.createDataFrame(carts, "order_id long, product_id long, add_to_cart_order int"))
+    assert own > 0.75 > 0.2 > popular
+
+
 def test_holdout_uses_last_decimal_digit(spark):
     from basketflow.operators.models import is_holdout
 

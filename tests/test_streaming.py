@@ -76,12 +76,12 @@ def test_text_ingest_exactly_once(spark, scratch):
         f.write("order_id,product_id\n1,2\r\n1,3\n")
     good, bad, ck = f"{scratch}/good", f"{scratch}/bad", f"{scratch}/ck"
     S.start_text_ingest(spark, landing, good, bad, ck).awaitTermination()
-    with open(f"{landing}/b.csv", "w", newline="") as f:
+    with open(f"{landing}/b ü%20+.csv", "w", newline="") as f:
         f.write("2,5\n\n2,6,x\n")
     S.start_text_ingest(spark, landing, good, bad, ck).awaitTermination()
     S.start_text_ingest(spark, landing, good, bad, ck).awaitTermination()
     got = rows(S.ingested_lines(spark, good), "file_name", "line_no", "order_id", "product_id")
-    assert got == [("a.csv", 2, 1, 2), ("a.csv", 3, 1, 3), ("b.csv", 1, 2, 5), ("b.csv", 3, 2, 6)]
+    assert got == [("a.csv", 2, 1, 2), ("a.csv", 3, 1, 3), ("b ü%20+.csv", 1, 2, 5), ("b ü%20+.csv", 3, 2, 6)]
 
 
 def test_windowed_counts_drop_lines_beyond_lateness(spark, scratch):
