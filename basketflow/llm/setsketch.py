@@ -156,9 +156,8 @@ def _members(count: int):
             for first, words in word_chunks(batch.column("text")):
                 hashes, start = shingle_sets(words, count)
                 found = [np.unique(hashes[a:b]).tobytes() for a, b in zip(start[:-1], start[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("set_id").slice(first, len(found)), pa.array(found, pa.binary())], names=["set_id", "hashes"]
-                )
+                known = [batch.column(c).slice(first, len(found)) for c in ("set_id", "size", "sketch")]
+                yield pa.RecordBatch.from_arrays([*known, pa.array(found, pa.binary())], names=["set_id", "size", "sketch", "hashes"])
 
     return run
 
@@ -199,28 +198,26 @@ def _compare(min_percent: int):
     return run
 
 
-def _found_links(members: DataFrame, hubs: DataFrame, about: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
+def _found_links(members: DataFrame, hubs: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
     """``src, dst``: links between ``hubs`` and the ``members`` of their buckets.
 
     Hubs near the same large group go to tasks in blocks, so that each member is
     sent once for a block and no row is made for a pair.
     """
-    near = members.groupBy("bucket").agg(F.max(F.struct("weight", "component")).alias("home"))
-    homes = hubs.join(near, "bucket").groupBy("set_id").agg(F.max("home.component").alias("home"))
-    homes = cut_lineage(homes)
+    homes = hubs.groupBy("set_id").agg(F.max("home").alias("home"))
     crowds = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / HUB_BLOCK).alias("blocks"))
-    blocks = homes.join(crowds, "home").select("set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("blocks"))).alias("block"))
-    blocks = cut_lineage(blocks)
-    asked = cut_lineage(hubs.join(blocks, "set_id").select("bucket", "block").distinct())
-    meeting = cut_lineage(members.join(asked, "bucket").select("block", "set_id").distinct())
+    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("blocks"))).alias("block")
+    blocks = cut_lineage(homes.join(crowds, "home").select("set_id", block))
+    asked = hubs.join(blocks, "set_id").select("bucket", "block").distinct()
+    meeting = cut_lineage(members.join(asked, "bucket").select("block", "set_id", "component").distinct())
     parts = cut_lineage(meeting.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PER_HUB).alias("parts")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    heads = blocks.join(parts, "block").select("set_id", "block", every, F.lit(True).alias("is_hub"))
-    rest = meeting.join(parts, "block").select("set_id", "block", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), F.lit(False).alias("is_hub"))
-    rows = cut_lineage(heads.unionByName(rest))
-    tasks = rows.count() // ROWS_AT_ONCE + 1
-    groups = cut_lineage(members.groupBy("set_id").agg(F.first("component").alias("component")))
-    full = rows.join(groups, "set_id").join(about.select("set_id", "size", "sketch"), "set_id").join(contents, "set_id")
+    # A hub is a member of its own buckets, so its group is known there.
+    heads = meeting.join(blocks, ["block", "set_id"]).join(parts, "block").select("set_id", "component", "block", every, F.lit(True).alias("is_hub"))
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")
+    rest = meeting.join(parts, "block").select("set_id", "component", "block", part, F.lit(False).alias("is_hub"))
+    tasks = meeting.count() // ROWS_AT_ONCE + 1
+    full = heads.unionByName(rest).join(contents, "set_id")
     return full.groupBy(F.pmod(F.xxhash64("block", "part"), F.lit(tasks)).alias("task")).applyInArrow(_compare(min_percent), "src binary, dst binary")
 
 
@@ -233,7 +230,7 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])), *named], names=["shingle", "set_id", "component"])
 
 
-def _open_members(members: DataFrame, about: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
+def _open_members(members: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
     """The ``members`` of buckets that can still have a link to another group.
 
     A link takes a minimum of common shingles, which follows from the sizes of both
@@ -241,18 +238,17 @@ def _open_members(members: DataFrame, about: DataFrame, contents: DataFrame, min
     together is left out, so the many changed copies of one text need no comparison
     with each other.
     """
-    sized = members.join(about.select("set_id", "size"), "set_id")
-    least = sized.groupBy("bucket").agg(F.min("size").alias("least"))
+    least = members.groupBy("bucket").agg(F.min("size").alias("least"))
     sets = cut_lineage(
-        sized.join(least, "bucket").groupBy("set_id").agg(F.first("component").alias("component"), F.first("size").alias("size"), F.min("least").alias("least"))
+        members.join(least, "bucket").groupBy("set_id").agg(F.first("component").alias("component"), F.first("size").alias("size"), F.min("least").alias("least"))
     )
-    held = contents.join(sets.select("set_id", "component"), "set_id").mapInArrow(_explode, "shingle long, set_id binary, component binary")
+    held = contents.select("set_id", "hashes").join(sets.select("set_id", "component"), "set_id").mapInArrow(_explode, "shingle long, set_id binary, component binary")
     held = cut_lineage(held)
     known = held.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
     common = held.join(cut_lineage(known), "shingle").groupBy("set_id").agg(F.count(F.lit(1)).alias("common"))
     partner = F.greatest(F.col("least"), min_percent * F.col("size") / 100)
     able = sets.join(common, "set_id").where((100 + min_percent) * F.col("common") >= min_percent * (F.col("size") + partner))
-    return members.join(cut_lineage(able.select("set_id")), "set_id", "left_semi")
+    return members.join(able.select("set_id"), "set_id", "left_semi")
 
 
 def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame | None:
@@ -266,42 +262,46 @@ def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_
     members = cut_lineage(keys.join(shared, "bucket"))
     meets = cut_lineage(members.groupBy("set_id").agg(F.sum("n").alias("meets")))
     # The sets that meet most others are hubs first.
-    members = members.join(meets, "set_id").select("bucket", "set_id", F.col("meets").alias("weight"), F.col("set_id").alias("component"))
+    sized = meets.join(sets.select("set_id", "size"), "set_id")
+    members = members.join(cut_lineage(sized), "set_id").select("bucket", "set_id", "size", F.col("meets").alias("weight"), F.col("set_id").alias("component"))
     turn = F.struct(-F.col("weight"), "set_id")
 
-    about = cut_lineage(sets.join(meets, "set_id", "left_semi").select("set_id", "size", "sketch", "first.doc_id", "first.text_key"))
+    about = sets.join(meets, "set_id", "left_semi").select("set_id", "size", "sketch", "first.doc_id", "first.text_key")
     named = docs.select("doc_id", text_of().alias("text"), text_key().alias("text_key")).alias("d")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("a.doc_id")) & (F.col("d.text_key") == F.col("a.text_key"))
-    texts = named.join(about.alias("a"), same_row).select("set_id", "text")
-    contents = cut_lineage(texts.mapInArrow(_members(count), "set_id binary, hashes binary"))
+    texts = named.join(cut_lineage(about).alias("a"), same_row).select("set_id", "size", "sketch", "text")
+    contents = cut_lineage(texts.mapInArrow(_members(count), "set_id binary, size long, sketch binary, hashes binary"))
 
-    links = labels = None
-    hubs_each = HUBS
+    labels, hubs_each = None, HUBS
     while True:
         members = cut_lineage(members)
-        groups = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-        mixed = cut_lineage(groups.where("a != b").select("bucket"))
+        largest = F.max(F.struct("weight", "component")).alias("largest")
+        groups = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), largest)
+        mixed = cut_lineage(groups.where("a != b").select("bucket", F.col("largest.component").alias("home")))
         if mixed.isEmpty():
             return labels
-        members = members.join(mixed, "bucket", "left_semi")
+        members = able = members.join(mixed, "bucket")
         if hubs_each > HUBS:
-            members = cut_lineage(_open_members(cut_lineage(members), about, contents, min_percent))
+            members = cut_lineage(_open_members(members, contents, min_percent))
+            # A bucket is done once one group is left, so the largest one needs no hubs.
+            able = members.where("component != home")
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(turn))
-        hubs = cut_lineage(members.withColumn("place", place).where(F.col("place") <= hubs_each).select("bucket", "set_id"))
-        found = cut_lineage(_found_links(members, hubs, about, contents, min_percent))
+        hubs = cut_lineage(able.withColumn("place", place).where(F.col("place") <= hubs_each).select("bucket", "set_id", "home"))
+        found = cut_lineage(_found_links(members, hubs, contents, min_percent))
         # A hub has met its whole bucket and leaves it.
-        members = members.join(hubs, ["bucket", "set_id"], "left_anti")
+        members = members.drop("home").join(hubs, ["bucket", "set_id"], "left_anti")
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
+            # Groups so far are stars of links around their first set.
+            links = found if labels is None else found.unionByName(labels.select(F.col("node").alias("src"), F.col("component").alias("dst")))
             labels = cut_lineage(component_labels(links))
             sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("weight"))
             groups = cut_lineage(labels.join(sizes, "component").select(F.col("node").alias("set_id"), "component", "weight"))
-            members = members.select("bucket", "set_id").join(groups, "set_id", "left").select(
-                "bucket", "set_id", F.coalesce("weight", F.lit(1).cast("long")).alias("weight"), F.coalesce("component", "set_id").alias("component")
+            members = members.select("bucket", "set_id", "size").join(groups, "set_id", "left").select(
+                "bucket", "set_id", "size", F.coalesce("weight", F.lit(1).cast("long")).alias("weight"), F.coalesce("component", "set_id").alias("component")
             )
-        # Sets of small groups are the next hubs: a bucket is done once one group is left.
+        # Sets of small groups are the next hubs.
         turn = F.struct("weight", "set_id")
-        hubs_each *= 8
+        hubs_each *= 32
 
 
 def near_duplicates(docs: DataFrame, count: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
