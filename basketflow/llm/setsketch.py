@@ -156,8 +156,8 @@ def _members(count: int):
             for first, words in word_chunks(batch.column("text")):
                 hashes, start = shingle_sets(words, count)
                 found = [np.unique(hashes[a:b]).tobytes() for a, b in zip(start[:-1], start[1:])]
-                known = [batch.column(c).slice(first, len(found)) for c in ("set_id", "size", "sketch")]
-                yield pa.RecordBatch.from_arrays([*known, pa.array(found, pa.binary())], names=["set_id", "size", "sketch", "hashes"])
+                names = batch.column("set_id").slice(first, len(found))
+                yield pa.RecordBatch.from_arrays([names, pa.array(found, pa.binary())], names=["set_id", "hashes"])
 
     return run
 
@@ -266,11 +266,13 @@ def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_
     members = members.join(cut_lineage(sized), "set_id").select("bucket", "set_id", "size", F.col("meets").alias("weight"), F.col("set_id").alias("component"))
     turn = F.struct(-F.col("weight"), "set_id")
 
-    about = sets.join(meets, "set_id", "left_semi").select("set_id", "size", "sketch", "first.doc_id", "first.text_key")
+    # Names alone may be small enough to go to the texts, which then need no shuffle.
+    who = cut_lineage(sets.join(meets, "set_id", "left_semi").select("set_id", "first.doc_id", "first.text_key"))
     named = docs.select("doc_id", text_of().alias("text"), text_key().alias("text_key")).alias("d")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("a.doc_id")) & (F.col("d.text_key") == F.col("a.text_key"))
-    texts = named.join(cut_lineage(about).alias("a"), same_row).select("set_id", "size", "sketch", "text")
-    contents = cut_lineage(texts.mapInArrow(_members(count), "set_id binary, size long, sketch binary, hashes binary"))
+    texts = named.join(who.alias("a"), same_row).select("set_id", "text")
+    hashes = texts.mapInArrow(_members(count), "set_id binary, hashes binary")
+    contents = cut_lineage(hashes.join(sets.select("set_id", "size", "sketch"), "set_id"))
 
     labels, hubs_each = None, HUBS
     while True:
