@@ -170,3 +170,54 @@ def test_similar_passages_include_repeated_and_changed_ones(spark, shared_passag
     assert all(found[i].passages[0].end - found[i].passages[0].start >= 100 for i in range(200, 205))
     assert min(r.similarity for r in found.values()) >= 0.8
     assert passages.similar_passages(documents(spark, [])).count() == 0
+
+
+def test_similar_passages_around_a_frequent_line(spark):
+    """Made-up texts with one line, of which some pairs also share the words before or after it."""
+    rng = random.Random(5)
+    line, rows = prose(rng, 45), []
+    for i in range(1200):
+        if i % 2 == 0 or i >= 100:
+            own = prose(rng, 10)
+        rows.append((i, " ".join(prose(rng, 20) + (own + line if i % 4 < 2 else line + own) + prose(rng, 20))))
+    found = {r.doc_id: r for r in passages.similar_passages(documents(spark, rows)).collect()}
+    assert set(found) == set(range(100))
+    assert all(r.class_id == i // 2 * 2 for i, r in found.items())
+
+
+def best_similarity(a, b):
+    """Highest Jaccard similarity of 46 successive five-word shingles of each text that begin and end with shared ones."""
+    sides = []
+    for words in (a, b):
+        parts = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        sides.append([(parts[k], parts[k + 45], frozenset(parts[k : k + 46])) for k in range(len(parts) - 45)])
+    return max((
+        len(x & y) / len(x | y)
+        for first, last, x in sides[0]
+        for begin, end, y in sides[1]
+        if first in y and last in y and begin in x and end in x
+    ), default=0.0)
+
+
+def test_similar_passages_match_brute_force(spark):
+    """Made-up passages, each in a few texts, with up to four words changed in every copy."""
+    rng = random.Random(6)
+    texts = []
+    for group in range(10):
+        passage = [f"p{group}x{k}" for k in range(110)]
+        for _ in range(4):
+            copy = list(passage)
+            for k in range(group // 2):
+                copy[rng.randrange(110)] = f"changed{rng.random()}"
+            texts.append([f"n{rng.random()}" for _ in range(12)] + copy + [f"n{rng.random()}" for _ in range(12)])
+    best = [max(best_similarity(a, b) for j, b in enumerate(texts) if i != j) for i, a in enumerate(texts)]
+    found = {r.doc_id for r in passages.similar_passages(documents(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    assert {i for i, share in enumerate(best) if share >= 0.9} <= found
+    assert all(best[i] >= 0.75 for i in found)
+    assert 15 < len(found) < 40
+
+
+def test_similar_passages_of_odd_rows(spark, odd_rows):
+    """A very long text, copies, and null, empty and short texts."""
+    found = {r.doc_id for r in passages.similar_passages(documents(spark, odd_rows)).collect()}
+    assert found == {0, 1, 2, 3, 5, 20, 21, 22, None}
