@@ -9,11 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketflow.llm import classifier, decontamination, language_model, licenses, mixing, urls
+from basketflow.llm.tokens import words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, position double"
 
@@ -70,6 +72,33 @@ def test_classifier_on_held_out_labels(spark, data_dir):
     assert found.where("score < 0 or score > 1 or score is null").count() == 0
 
 
+def test_word_vectors_equal_sums_over_neighbours(spark, rows):
+    long = " ".join(f"w{i % 97}" for i in range(50_000))
+    texts = [*(t for _, t, _ in rows), long]
+    place, sign = classifier.index_marks()
+    sums = np.zeros((classifier.SLOTS, classifier.WIDTH + 1))
+    pooled = []
+    for text in texts:
+        words = (text or "").lower().encode()
+        slot = [int(classifier.slots_of(words_of([w]))[0]) for w in words.split()]
+        pooled.append(slot)
+        for a, b in [*zip(slot, slot[1:]), *zip(slot[1:], slot)]:
+            np.add.at(sums[a], place[b], sign[b])
+            sums[a, -1] += 1
+    docs = documents(spark, [(i, t, "s") for i, t in enumerate(texts)]).repartition(3)
+    table = classifier.word_table(docs)
+    assert np.allclose(table, classifier.vectors_from(sums), atol=1e-5)
+    found = classifier.document_vectors(pa.array([t or "" for t in texts]), table)
+    for vector, slot in zip(found, pooled, strict=True):
+        want = table[slot].mean(0) * min(len(slot), classifier.SURE_WORDS) ** 0.5 if slot else 0
+        assert np.allclose(vector, want, atol=1e-3)
+
+
+def test_classifier_on_an_empty_table(spark):
+    labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, quality int")
+    assert classifier.keep_good_documents(documents(spark, []), labels).count() == 0
+
+
 def test_classifier_without_labels_keeps_everything(spark, rows):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     docs = documents(spark, rows)
