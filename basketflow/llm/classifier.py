@@ -17,6 +17,7 @@ An empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -84,15 +85,21 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up blocks as they arrive, so a task holds each of its blocks once."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums"), strict=True):
-            part = sums.values.to_numpy()
-            total[block] = total[block] + part if block in total else part.copy()
+        for block, part in _unpack(batch):
+            total[block] = total[block] + part if block in total else part
     yield from _blocks(total)
 
 
 def _blocks(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Blocks as rows.  Most sums are small, so packing them keeps the shuffle small."""
     for block, sums in parts.items():
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([sums], pa.list_(pa.int64()))], names=["block", "sums"])
+        packed = zlib.compress(sums.astype("<i8").tobytes(), 1)
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([packed], pa.binary())], names=["block", "sums"])
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    for block, packed in zip(batch.column("block").to_pylist(), batch.column("sums").to_pylist(), strict=True):
+        yield block, np.frombuffer(zlib.decompress(packed), dtype="<i8")
 
 
 def word_table(docs: DataFrame) -> np.ndarray:
@@ -102,12 +109,12 @@ def word_table(docs: DataFrame) -> np.ndarray:
     each has length one.  Only the finished table of ``SLOTS`` rows comes to the
     driver.
     """
-    kind = "block int, sums array<long>"
+    kind = "block int, sums binary"
     found = docs.select(text_of().alias("text")).mapInArrow(_gather, kind).repartition("block").mapInArrow(_add, kind)
     sums = np.zeros((SLOTS // BLOCK, BLOCK * (WIDTH + 1)))
-    for row in found.toArrow().to_batches():
-        for block, part in zip(row.column("block").to_pylist(), row.column("sums"), strict=True):
-            sums[block] = part.values.to_numpy()
+    for batch in found.toArrow().to_batches():
+        for block, part in _unpack(batch):
+            sums[block] = part
     return vectors_from(sums.reshape(SLOTS, WIDTH + 1))
 
 
