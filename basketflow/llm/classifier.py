@@ -218,8 +218,8 @@ class QualityModel:
 def quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn word vectors from all of ``docs``, and ``labels.quality`` from those that are not held out.
 
-    About ``training_rows`` labelled documents are used; only their vectors
-    come to the driver.  Rows without an id or a label are left out, and a
+    About ``training_rows`` labelled documents are used, so their ids are few
+    enough to broadcast; only their vectors come to the driver.  Rows without an id or a label are left out, and a
     document with several labels counts with the highest.
     """
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out())
@@ -233,7 +233,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     def vectors(texts: pd.Series) -> pd.Series:
         return pd.Series(list(document_vectors(pa.array(texts, pa.string()), shared.value)))
 
-    rows = docs.select("doc_id", text_of().alias("text")).join(some, "doc_id")
+    rows = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(some), "doc_id")
     found = rows.select("doc_id", "quality", vectors("text").alias("vector")).toPandas()
     x = np.array(found["vector"].tolist(), dtype=np.float64).reshape(-1, DIMENSIONS)
     order = np.lexsort((*x.T[:8], found["doc_id"].to_numpy()))
