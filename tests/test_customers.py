@@ -12,7 +12,7 @@ from conftest import items_df, rows
 from pyspark.sql import functions as F
 
 from basketflow.operators.promotion import bundle_plan
-from basketflow.operators.shoppers import medians, next_order_pairs, repurchase_intervals
+from basketflow.operators.shoppers import due_products, medians, next_order_pairs, repurchase_intervals
 from basketflow.plans import feeds
 from basketflow.plans.storage import SnapshotTable
 from basketflow.sources.tables import ORDER_HEADERS_SCHEMA, ORDER_PRODUCTS_SCHEMA
@@ -62,6 +62,25 @@ def test_sequences_of_one_shopper_run_on_over_days(spark):
     assert got == {p: (1, len(d), pytest.approx(statistics.median(d))) for p, d in days.items() if d}
 
 
+def test_products_are_due_after_their_usual_interval(spark):
+    # Order: day, shopper, status.  Shopper 1 buys every ten days; the last order is cancelled.
+    orders = {1: (0, 1, "placed"), 2: (10, 1, "placed"), 3: (20, 1, "amended"), 4: (29, 1, " Canceled"), 5: (5, None, "placed"), 6: (40, 2, "placed")}
+    heads = spark.createDataFrame(
+        [(o, 1, status, who, 101, START + dt.timedelta(days=day), START) for o, (day, who, status) in orders.items()], ORDER_HEADERS_SCHEMA
+    )
+    items = items_df(spark, [(o, 7) for o in orders] + [(1, 8), (1, 8), (3, None), (2, 9), (3, 9), (99, 7)])
+    last = START + dt.timedelta(days=20)
+
+    def due(day=None):
+        found = due_products(items, heads, None if day is None else F.lit(START + dt.timedelta(days=day))).collect()
+        return sorted((r.shopper_id, r.product_id, r.last_bought_at.astimezone(dt.timezone.utc), r.usual_days, r.days_since) for r in found)
+
+    assert due() == [(1, 7, last, 10.0, 20.0), (1, 9, last, 10.0, 20.0)]
+    assert due(30) == [(1, 7, last, 10.0, 10.0), (1, 9, last, 10.0, 10.0)]
+    assert due(29) == [] and due(-1) == []
+    assert due_products(items, heads.limit(0)).count() == 0
+
+
 def test_feeds_are_counted_together_by_article(spark, scratch):
     # Made-up lines, the last one bad on purpose, and one article under two ids.
     text = [("1,10", "a", 1), ("1,20\r", "a", 2), ("7,30", "a", 3), ("7;40", "a", 4)]
