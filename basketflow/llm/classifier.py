@@ -64,9 +64,10 @@ def neighbour_sums(words: Words, marks: tuple[np.ndarray, np.ndarray]) -> np.nda
     near = np.flatnonzero(words.doc[1:] == words.doc[:-1])
     left, right = slot[near], slot[near + 1]
     word, other = np.r_[left, right], np.r_[right, left]
-    cells = (word * (WIDTH + 1))[:, None] + place[other]
-    sums = np.bincount(cells.ravel(), weights=sign[other].ravel(), minlength=SLOTS * (WIDTH + 1)).astype(np.int64)
-    sums = sums.reshape(SLOTS, WIDTH + 1)
+    sums = np.zeros(SLOTS * (WIDTH + 1))
+    for mark in range(MARKS):  # one at a time, to keep memory small
+        sums += np.bincount(word * (WIDTH + 1) + place[other, mark], weights=sign[other, mark], minlength=len(sums))
+    sums = sums.astype(np.int64).reshape(SLOTS, WIDTH + 1)
     sums[:, WIDTH] = np.bincount(word, minlength=SLOTS)
     return sums
 
