@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.rows import WORD, read_table, text_of
+from basketflow.session import cut_lineage
 
 # Mean weights of the sources in the order of their names, repeated as needed.
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -24,7 +25,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 DRIFTS = (-0.5, 0.5, 0.0)
 # Words of the mix as a share of all words, and most passes over a source.
 TOTAL, PASSES = 1.5, 2
-# Running sums are taken in this many slices of each source at once.
+# Running sums are taken in this many slices of each source, or of the whole mix, at once.
 SLICES = 4096
 
 
@@ -69,6 +70,11 @@ def demand_moment(share: Column, drift: Column) -> Column:
     return F.when(share <= 0, F.lit(0.0)).otherwise(2 * share / (start + F.sqrt(start * start + 4 * drift * share)))
 
 
+def supplied_share(moment: Column, drift: Column) -> Column:
+    """The share of its words that a source, or the whole mix, has supplied by ``moment``."""
+    return (1 - drift) * moment + drift * moment * moment
+
+
 def mix(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, drifts: Sequence[float] = DRIFTS,
     total: float = TOTAL, passes: int = PASSES, carry: Sequence[str] = ("doc_id",),
@@ -77,10 +83,10 @@ def mix(
 
     Returns ``row`` (the columns to ``carry``), ``size`` in words, ``source_size``,
     ``target``, ``taken`` (words, repeats counted) and ``uses``: for each pass
-    that takes the document, ``position`` in training and ``words``, the
-    leading words taken.  That is all of them, except for the document at which
-    its source reaches the target.  The order within a source depends on ids
-    and texts alone, so reruns agree.  A null source is a source of its own;
+    that takes the document, ``position``, the share of the mix that training
+    has read by then, and ``words``, the leading words taken.  That is all of
+    them, except for the document at which its source reaches the target.  The
+    order within a source depends on ids and texts alone, so reruns agree.  A null source is a source of its own;
     null and empty texts have no words and no uses.
     """
     sized = docs.select(
@@ -93,9 +99,13 @@ def mix(
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("before", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))
     sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
-    plan = slices.alias("s").join(
-        source_targets(sources, weights, drifts, total, passes).alias("t"), F.expr("s.source <=> t.source")
-    ).select(F.struct("s.source", "s.slice").alias("key"), "before", "source_size", "target", "drift")
+    every = Window.partitionBy()
+    targets = source_targets(sources, weights, drifts, total, passes).withColumn(
+        "mix_drift", F.sum(F.col("target") * F.col("drift")).over(every) / F.sum("target").over(every)
+    )
+    plan = slices.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).select(
+        F.struct("s.source", "s.slice").alias("key"), "before", "source_size", "target", "drift", "mix_drift"
+    )
     placed = sized.withColumn("key", F.struct("source", "slice")).join(plan, "key")
     here = Window.partitionBy("key").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("size").over(here), F.lit(0))
@@ -104,7 +114,8 @@ def mix(
         at = F.col("start") + turn * F.col("source_size")
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - at))
         share = (at + words / 2) / F.col("target")
-        return F.struct(demand_moment(share, F.col("drift")).alias("position"), words.alias("words"))
+        moment = demand_moment(share, F.col("drift"))
+        return F.struct(supplied_share(moment, F.col("mix_drift")).alias("position"), words.alias("words"))
 
     uses = F.filter(F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), use), lambda u: u["words"] > 0)
     return placed.withColumn("start", start).withColumn("uses", uses).select(
@@ -130,7 +141,30 @@ def training_order(docs: DataFrame, **settings) -> DataFrame:
     return rows.orderBy("mix_position", "doc_id")
 
 
+def with_places(found: DataFrame) -> DataFrame:
+    """The result of :func:`mix` with the ``place`` of each use, counted from 1 in the training order.
+
+    Uses are sorted by position within slices of the mix, which hold about
+    equally many words, and each slice goes on from the count of those before it.
+    """
+    rows = cut_lineage(found.withColumn("id", F.monotonically_increasing_id()))
+    uses = rows.select("id", F.col("row.doc_id").alias("doc_id"), F.explode("uses").alias("use")).withColumn(
+        "slice", F.floor(F.col("use.position") * SLICES)
+    )
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = uses.groupBy("slice").agg(F.count("*").alias("n")).select(
+        "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    here = Window.partitionBy("slice").orderBy("use.position", "doc_id", "id")
+    place = F.col("before") + F.row_number().over(here)
+    placed = uses.join(slices, "slice").select("id", F.struct("use.position", "use.words", place.alias("place")).alias("use"))
+    sorted_uses = placed.groupBy("id").agg(F.array_sort(F.collect_list("use")).alias("placed"))
+    none = F.array().cast(sorted_uses.schema["placed"].dataType)
+    joined = rows.join(sorted_uses, "id", "left").withColumn("uses", F.coalesce("placed", none))
+    return joined.select(*found.columns)
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """What the mix of all documents takes from each."""
-    found = mix(read_table(spark, root, "documents"))
+    """What the mix of all documents takes from each, and where in the training order."""
+    found = with_places(mix(read_table(spark, root, "documents")))
     return found.select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "taken", "uses")

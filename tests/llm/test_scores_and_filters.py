@@ -62,6 +62,23 @@ def test_training_order_is_sorted_and_repeatable(spark, rows):
     assert one[0].asDict().keys() == {*docs.columns, "mix_position", "mix_words"}
 
 
+def test_uses_are_numbered_in_training_order(spark, rows):
+    found = mixing.with_places(mixing.mix(documents(spark, rows)))
+    kept = found.collect()
+    assert len(kept) == len(rows) and sum(r.taken for r in kept) == sum(u.words for r in kept for u in r.uses)
+    uses = sorted((u for r in kept for u in r.uses), key=lambda u: u.place)
+    assert [u.place for u in uses] == list(range(1, len(uses) + 1))
+    assert [u.position for u in uses] == sorted(u.position for u in uses)
+
+
+def test_positions_are_shares_of_the_mix(spark):
+    # Made-up texts: all weights rise, so fewer than half of the words come in the first half of the run.
+    docs = documents(spark, [(i, "word " * 10, f"s{i % 2}") for i in range(400)])
+    uses = [u for r in mixing.mix(docs, weights=(1,), drifts=(0.5,)).collect() for u in r.uses]
+    early = sum(u.words for u in uses if u.position < 0.5) / sum(u.words for u in uses)
+    assert abs(early - 0.5) < 0.02
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     found = classifier.document_quality(spark, root)
