@@ -8,7 +8,7 @@ import os
 from conftest import items_df, rows
 
 from basketflow.operators import pairs as P
-from basketflow.plans.storage import SnapshotTable
+from basketflow.plans.storage import AppendLog, SnapshotTable
 from basketflow.streaming import jobs as S
 
 # Made-up arrival batches: order 1's lines come in three batches, repeats included.
@@ -84,6 +84,18 @@ def test_text_ingest_exactly_once(spark, scratch):
     assert got == [("a.csv", 2, 1, 2), ("a.csv", 3, 1, 3), ("b ü%20+.csv", 1, 2, 5), ("b ü%20+.csv", 3, 2, 6)]
 
 
+def test_waiting_text_files_are_taken_together(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i in range(6):  # made-up exports of one line each
+        with open(f"{landing}/{i}.csv", "w") as f:
+            f.write(f"{i},7\n")
+    good = f"{scratch}/good"
+    S.start_text_ingest(spark, landing, good, f"{scratch}/bad", f"{scratch}/ck").awaitTermination()
+    assert S.ingested_lines(spark, good).count() == 6
+    assert len(AppendLog(spark, good).committed()) == 1
+
+
 def test_windowed_counts_drop_lines_beyond_lateness(spark, scratch):
     day = dt.datetime(2026, 3, 2)
     schema = "order_id bigint, version int, status string, shopper_id bigint, store_id int, placed_at timestamp, updated_at timestamp"
