@@ -96,6 +96,15 @@ def test_waiting_text_files_are_taken_together(spark, scratch):
     assert len(AppendLog(spark, good).committed()) == 1
 
 
+def test_log_reads_only_the_given_batches(spark, scratch):
+    log = AppendLog(spark, f"{scratch}/log")
+    for batch in range(3):
+        log.append(batch, spark.createDataFrame([(batch, 7)], "order_id bigint, product_id bigint"))
+    schema = "order_id bigint, product_id bigint"
+    assert rows(log.read(schema, {0, 2})) == [(0, 7), (2, 7)]
+    assert log.read(schema, set()).count() == 0 and log.read(schema).count() == 3
+
+
 def test_windowed_counts_drop_lines_beyond_lateness(spark, scratch):
     day = dt.datetime(2026, 3, 2)
     schema = "order_id bigint, version int, status string, shopper_id bigint, store_id int, placed_at timestamp, updated_at timestamp"
