@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 from conftest import items_df, lines_from_text, rows
 from pyspark.sql import functions as F
@@ -91,6 +92,18 @@ def test_triples_match_brute_force(spark):
     assert got == sorted((*t, n) for t, n in want.items() if n >= 2)
 
 
+def test_triples_are_counted_where_they_are_formed(spark, monkeypatch):
+    # Made-up baskets; product 1 begins most triples, so its partners are shared between tasks.
+    baskets = [sorted({1, *(k * i % 11 + 2 for i in range(1, 7))}) for k in range(1, 9)]
+    monkeypatch.setattr(P, "TRIPLES_PER_TASK", 5, raising=False)
+    b = B.distinct_baskets(items_df(spark, [(o, p) for o, ps in enumerate(baskets) for p in ps]))
+    got = P.triple_counts(b, P.pair_counts(P.basket_pairs(b)), 2)
+    want = Counter(t for ps in baskets for t in itertools.combinations(ps, 3))
+    assert rows(got, "x", "y", "z", "n") == sorted((*t, n) for t, n in want.items() if n >= 2)
+    plan = b.sparkSession._jvm.PythonSQLUtils.explainString(got._jdf.queryExecution(), "simple")
+    assert "Exchange" not in plan.split("Generate")[0]
+
+
 def test_histograms(spark):
     items = items_df(spark, lines_from_text(CORE))
     hist = rows(B.basket_size_histogram(B.order_items(items)), "k", "n_orders", "n_pairs")
