@@ -52,7 +52,8 @@ def _with_part(rows: DataFrame, part_ids: int) -> DataFrame:
 
 
 def _parts(rows: DataFrame, part_ids: int) -> set[str]:
-    return {r.part for r in _with_part(rows.select("order_id"), part_ids).select("part").distinct().toLocalIterator()}
+    """The parts that orders of ``rows`` fall into, found in one job however many partitions there are."""
+    return {r.part for r in _with_part(rows.select("order_id"), part_ids).select("part").distinct().collect()}
 
 
 def _changed_parts(table: SnapshotTable, name: str, rows: DataFrame, part_ids: int) -> DataFrame:

@@ -123,3 +123,15 @@ def test_ingest_checks_schema_and_dedupes(spark, scratch):
     wrong = good.withColumn("product_id", good["product_id"].cast("string"))
     with pytest.raises(ValueError):
         M.ingest_order_products(wrong, scratch + "/bad")
+
+
+def test_parts_of_a_batch_are_found_in_one_job(spark):
+    sc, adaptive = spark.sparkContext, spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in the micro-batches of a stream with state
+    try:
+        sc.setJobGroup("parts-of-a-batch", "find parts")
+        assert M._parts(spark.range(40).withColumnRenamed("id", "order_id"), 10) == {"0", "1", "2", "3"}
+        assert len(sc.statusTracker().getJobIdsForGroup("parts-of-a-batch")) == 1
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
