@@ -45,6 +45,15 @@ def test_stream_counts_equal_batch_counts_across_restart(spark, scratch):
     assert rows(S.current_pair_counts(spark, log), "x", "y", "n") == _want(spark)
 
 
+def test_seen_products_are_kept_on_disk(spark, scratch):
+    _land(spark, f"{scratch}/landing", BATCHES[:1])
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    S.start_pair_counts(spark, f"{scratch}/landing/*", f"{scratch}/log", f"{scratch}/ck").awaitTermination()
+    with open(f"{scratch}/ck/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_replayed_batch_is_not_written_twice(spark, scratch):
     src = f"{scratch}/landing"
     _land(spark, src, BATCHES)
