@@ -9,12 +9,24 @@ the shopper placed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.time import utc_date
 from basketflow.session import cut_lineage
 
 
+def in_turn(orders: DataFrame) -> DataFrame:
+    """``orders`` with ``at``, a number that puts each shopper's orders in sequence by time, then ``order_id``.
+
+    It holds the day and the place within it, so only the orders of one day are put in
+    sequence, and it takes far less room than time and id.
+    """
+    day = F.coalesce(F.unix_date(utc_date(F.col("placed_at"))), F.lit(-(1 << 31)))  # orders without a time come first
+    place = F.dense_rank().over(Window.partitionBy("shopper_id", "day").orderBy("placed_at", "order_id"))
+    return orders.withColumn("day", day).withColumn("at", F.shiftleft(F.col("day").cast("long"), 32) + place)
+
+
 def purchase_sequences(orders: DataFrame, min_share: float = 0.05) -> DataFrame:
     """``products, n_shoppers``: sequences of two or more products bought by at least ``min_share`` of all shoppers.
 
@@ -23,7 +35,7 @@ def purchase_sequences(orders: DataFrame, min_share: float = 0.05) -> DataFrame:
     products in turn; others may lie between them.
     """
     spark = orders.sparkSession
-    orders = cut_lineage(orders.select("shopper_id", F.struct("placed_at", "order_id").alias("at"), "products"))
+    orders = cut_lineage(in_turn(orders).select("shopper_id", "at", "products"))
     enough = min_share * orders.select("shopper_id").distinct().count()
     bought = orders.select("shopper_id", "at", F.explode("products").alias("product_id"))
     frequent = bought.select("shopper_id", "product_id").distinct().groupBy("product_id").count().where(F.col("count") >= enough)

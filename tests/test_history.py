@@ -11,13 +11,14 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 from conftest import rows
+from pyspark.sql import functions as F
 
 from basketflow.operators import stores
 from basketflow.operators.demand import best_cuts, demand_shifts
 from basketflow.operators.graph import core_numbers, undirected_edges
 from basketflow.operators.headers import header_at_load
 from basketflow.operators.reach import distinct_shoppers, monthly_reach, reach_bitmaps
-from basketflow.operators.sequences import purchase_sequences
+from basketflow.operators.sequences import in_turn, purchase_sequences
 from basketflow.operators.similarnames import similar_names
 from basketflow.sources.tables import ORDER_HEADERS_SCHEMA, ORDER_PRODUCTS_SCHEMA, PRODUCTS_SCHEMA
 from basketflow.streaming.awaiting import reported_orders, start_header_watch
@@ -64,6 +65,14 @@ def test_sequences_equal_a_search_of_all(spark):
     assert purchase_sequences(table.limit(0)).count() == 0
 
 
+def test_orders_are_put_in_turn_by_a_single_number(spark):
+    orders = [(1, 9, "1969-12-31 23:00"), (1, 4, "2026-01-01 08:00"), (1, 3, "2026-01-01 08:00"), (1, 1, "2026-01-02 07:00"), (2, 5, None)]
+    table = spark.createDataFrame(orders, "shopper_id int, order_id int, placed_at string").withColumn("placed_at", F.col("placed_at").cast("timestamp"))
+    turns = in_turn(table)
+    assert dict(turns.dtypes)["at"] == "bigint"
+    assert [r.order_id for r in turns.where("shopper_id = 1").orderBy("at").collect()] == [9, 3, 4, 1]
+
+
 def test_core_numbers_equal_peeling(spark):
     rng = random.Random(6)
     pairs = [(x, y, rng.randint(1, 4)) for x, y in combinations(range(40), 2) if rng.random() < (0.7 if y < 12 else 0.08)]
