@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from basketflow.sources.tables import ORDER_PRODUCTS_SCHEMA, check_schema
-from basketflow.sources.text import scan_lines
+from basketflow.sources.text import _packed, scan_lines, write_single_text
 
 
 def test_scan_lines_keeps_content(spark, scratch):
@@ -44,3 +44,11 @@ def test_check_schema(spark):
     with pytest.raises(ValueError, match="order_id is int"):
         check_schema(narrowed, ORDER_PRODUCTS_SCHEMA)
     assert "extra" not in [f.name for f in ORDER_PRODUCTS_SCHEMA.fields]
+
+
+def test_a_single_file_gets_its_lines_in_blocks(spark, scratch):
+    lines = spark.range(0, 25_000, numPartitions=3).select(F.concat_ws(",", "id", "id").alias("value"))
+    blocks = [bytes(r.block) for r in lines.mapInArrow(_packed, "block binary").collect()]
+    assert len(blocks) < 10 and sum(map(len, blocks)) < 25_000 * 5
+    write_single_text(lines.union(spark.createDataFrame([(None,)], "value string")), f"{scratch}/one")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/one").collect()) == sorted([""] + [f"{i},{i}" for i in range(25_000)])
