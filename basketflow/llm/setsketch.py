@@ -43,6 +43,8 @@ BASE, RATE, TOP = 1.001, 20.0, 65535
 MAX_DROP = 12.0
 # Hubs of a bucket in the first round, hubs that are compared together, and sets that meet one copy of them.
 HUBS, HUB_BLOCK, PER_HUB = 2, 64, 512
+# Texts to compare in full whose keys may go to every executor: some 60 bytes each.
+MAX_BROADCAST_KEYS = 4_000_000
 # Sets that a task holds at once, and pairs of sketches that it judges at once.
 ROWS_AT_ONCE, PAIRS_AT_ONCE = 4000, 100_000
 
@@ -251,6 +253,18 @@ def _open_members(members: DataFrame, contents: DataFrame, min_percent: int) ->
     return members.join(able.select("set_id"), "set_id", "left_semi")
 
 
+def named_texts(docs: DataFrame, who: DataFrame, few: bool) -> DataFrame:
+    """``set_id, text`` of the rows of ``docs`` that ``who`` names by ``doc_id`` and ``text_key``.
+
+    The keys of a ``few`` names go to the texts first, so that no others are shuffled.
+    """
+    texts = docs.select("doc_id", text_of().alias("text"), text_key().alias("text_key"))
+    if few:
+        texts = texts.join(F.broadcast(who.select("text_key")), "text_key", "left_semi")
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("a.doc_id")) & (F.col("d.text_key") == F.col("a.text_key"))
+    return texts.alias("d").join(who.alias("a"), same_row).select("set_id", "text")
+
+
 def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame | None:
     """``node, component`` of all sets that links connect with others; None if there are no links.
 
@@ -266,11 +280,8 @@ def set_links(sets: DataFrame, docs: DataFrame, count: int = SHINGLE_WORDS, min_
     members = members.join(cut_lineage(sized), "set_id").select("bucket", "set_id", "size", F.col("meets").alias("weight"), F.col("set_id").alias("component"))
     turn = F.struct(-F.col("weight"), "set_id")
 
-    # Names alone may be small enough to go to the texts, which then need no shuffle.
     who = cut_lineage(sets.join(meets, "set_id", "left_semi").select("set_id", "first.doc_id", "first.text_key"))
-    named = docs.select("doc_id", text_of().alias("text"), text_key().alias("text_key")).alias("d")
-    same_row = F.col("d.doc_id").eqNullSafe(F.col("a.doc_id")) & (F.col("d.text_key") == F.col("a.text_key"))
-    texts = named.join(who.alias("a"), same_row).select("set_id", "text")
+    texts = named_texts(docs, who, who.count() <= MAX_BROADCAST_KEYS)
     hashes = texts.mapInArrow(_members(count), "set_id binary, hashes binary")
     contents = cut_lineage(hashes.join(sets.select("set_id", "size", "sketch"), "set_id"))
 

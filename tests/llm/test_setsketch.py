@@ -52,6 +52,16 @@ def test_equals_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == by_all_pairs(docs)
 
 
+def test_only_texts_to_compare_are_shuffled(spark):
+    docs = spark.range(50).selectExpr("id as doc_id", "if(id = 7, null, concat('text ', id div 2)) as text")
+    keyed = docs.select("doc_id", S.text_key().alias("text_key")).where("doc_id in (7, 8, 30)")
+    who = keyed.selectExpr("cast(doc_id as string) as set_id", "doc_id", "text_key")
+    for few in (True, False):
+        got = S.named_texts(docs, who, few)
+        assert sorted(map(tuple, got.collect())) == [("30", "text 15"), ("7", ""), ("8", "text 4")]
+        assert ("LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()) == few
+
+
 def test_odd_ids_and_empty_tables(spark):
     rows = spark.createDataFrame([(None, "a b c d e"), (3, "a b c d e"), (3, "a b c d e"), (None, None)], "doc_id long, text string")
     got = sorted((tuple(r)[:4] for r in S.near_duplicates(rows).collect()), key=str)
