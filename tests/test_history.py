@@ -13,13 +13,14 @@ import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
-from basketflow.operators import stores
+from basketflow.operators import graph, stores
 from basketflow.operators.demand import best_cuts, demand_shifts
 from basketflow.operators.graph import core_numbers, undirected_edges
 from basketflow.operators.headers import header_at_load
 from basketflow.operators.reach import distinct_shoppers, monthly_reach, reach_bitmaps
 from basketflow.operators.sequences import in_turn, purchase_sequences
 from basketflow.operators.similarnames import similar_names
+from basketflow.session import cut_lineage
 from basketflow.sources.tables import ORDER_HEADERS_SCHEMA, ORDER_PRODUCTS_SCHEMA, PRODUCTS_SCHEMA
 from basketflow.streaming.awaiting import reported_orders, start_header_watch
 
@@ -94,6 +95,21 @@ def test_core_numbers_equal_peeling(spark):
     assert core_numbers(edges.limit(0)).count() == 0
 
 
+def test_core_numbers_look_again_only_where_partners_fell(spark, monkeypatch):
+    looked_at = []
+
+    def written(df):
+        df = cut_lineage(df)
+        if df.columns == ["src"]:
+            looked_at.append(df.count())
+        return df
+
+    monkeypatch.setattr(graph, "cut_lineage", written)
+    edges = undirected_edges(spark.createDataFrame([(i, i + 1, 1) for i in range(12)], "x long, y long, n long"))
+    assert rows(core_numbers(edges)) == [(i, 1, 1 if i in (0, 12) else 2) for i in range(13)]
+    assert looked_at and max(looked_at) == 2  # one on each side, as the chain falls from its ends
+
+
 def test_similar_names_equal_all_pairs(spark):
     rng = random.Random(9)
     names = ["Café  Crème Bio", " CAFÉ CRÈME BIO", "Café Crème Bio", "tea", "Tea ", "te", "t", "", "Teas", "STRASSE 1234567", "straße 1234567"]
