@@ -17,6 +17,7 @@ from basketflow.operators import itemsets as I
 from basketflow.operators import models as ML
 from basketflow.operators import sketches as SK
 from basketflow.plans import mining as MN
+from basketflow.session import cut_lineage
 
 
 def _random_items(seed=5, orders=300, products=25):
@@ -117,6 +118,21 @@ def test_pagerank_fixed_point(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_takes_only_the_steps_still_needed(spark, monkeypatch):
+    steps = []
+
+    def written(df):
+        if "old" in df.columns:  # the ranks of a block, with those of one step before
+            steps.append((df._jdf.queryExecution().analyzed().toString().count("Aggregate [") + 1) // 2)
+        return cut_lineage(df)
+
+    monkeypatch.setattr(G, "cut_lineage", written)
+    counts = spark.createDataFrame([(x, y, x + y + 1) for x in range(6) for y in range(x + 1, 6)], "x long, y long, n long")
+    ranks = G.pagerank(G.undirected_edges(counts))
+    assert abs(ranks.agg({"rank_score": "sum"}).first()[0] - 1) < 1e-6
+    assert steps[0] == 10 and 1 <= sum(steps[1:]) <= 5  # twelve steps are enough
+
+
 def test_label_propagation_separates_cliques(spark):
     # Made-up graph: two 4-cliques joined by one weak edge.
     e = [(a, b, 5.0) for a, b in itertools.combinations([1, 2, 3, 4], 2)]
